@@ -56,7 +56,10 @@ class SyncPlan:
 
 
 def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
-              profile: SiteProfile = DEFAULT_PROFILE, full: bool = False) -> SyncPlan:
+              profile: SiteProfile = DEFAULT_PROFILE, full: bool = False,
+              fetch_counts: DataFrame | None = None) -> SyncPlan:
+    """The lazy sync plan. ``fetch_counts`` (url, n_rows) replaces counting ``pages``
+    when ``pages`` holds only each URL's current page."""
     spans = parsed_spans(pages, profile)
     rows = spans.filter(F.col("reason").isNull()).select(
         "site", "cat_pos", "category", "n_items", F.concat("site", "href").alias("link")
@@ -85,7 +88,7 @@ def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
     )
 
     wanted = wanted_urls(listing_urls, fresh)
-    pending = pending_urls(wanted, latest_pages(pages, ("listing", "item"), profile), pages)
+    pending = pending_urls(wanted, latest_pages(pages, ("listing", "item"), profile), pages, fetch_counts)
     rejects = extract_rejects(spans, listing_urls, listings)
     return SyncPlan(records, visit, rows, listing_urls, fresh, pending, rejects, stored_rows)
 
