@@ -96,3 +96,7 @@ def code_point_length(col: Column | str) -> Column:
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+# The strip set as a SQL expression (for reference queries run outside Spark).
+SQL_STRIP_CHARS = " || ".join(f"chr({ord(ch)})" for ch in STRIP_CHARS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versemill.functions.markup import corpus_text
-from versemill.functions.text import content_hash, strip_ws
+from versemill.functions.text import SQL_STRIP_CHARS, content_hash, strip_ws
 from versemill.operators.categories import latest_categories, stored_snapshot
 from versemill.operators.extract import item_pages, with_item_fields
 from versemill.profile import DEFAULT_PROFILE, SiteProfile
@@ -147,3 +147,38 @@ def refresh_changed_records(archive: DataFrame, pages: DataFrame,
         ),
     ).otherwise(F.col("seq"))
     return joined.select("site", "category", "link", seq.alias("seq"), *merged, changed.alias("changed"))
+
+
+# Reference SQL (DuckDB dialect) over archive_records and category_snapshots.
+ARCHIVE_DEDUPE_SQL = f"""
+SELECT site, category, trim(link, {SQL_STRIP_CHARS}) AS link, min(seq) AS seq,
+       arg_min(title, seq) AS title, arg_min(tekst, seq) AS tekst, arg_min(muziek, seq) AS muziek,
+       arg_min(zang, seq) AS zang, arg_min(album, seq) AS album, arg_min(plaats, seq) AS plaats,
+       arg_min(lyrics, seq) AS lyrics, count(*) AS n_copies
+FROM archive_records GROUP BY site, category, trim(link, {SQL_STRIP_CHARS})
+"""
+
+CROSS_CATEGORY_ITEMS_SQL = f"""
+SELECT site, trim(link, {SQL_STRIP_CHARS}) AS link, count(DISTINCT category) AS n_categories,
+       list_sort(list(DISTINCT category)) AS categories, count(*) AS n_rows
+FROM archive_records GROUP BY 1, 2 HAVING count(DISTINCT category) >= 2
+"""
+
+CATEGORY_COVERAGE_SQL = f"""
+WITH st AS (
+  SELECT * FROM category_snapshots s
+  WHERE batch_id = (SELECT max(batch_id) FROM category_snapshots t WHERE t.site = s.site)),
+shown AS (SELECT site, category, arg_max(n_items, cat_pos) AS n_items FROM st GROUP BY site, category),
+arc AS (SELECT site, category, count(DISTINCT trim(link, {SQL_STRIP_CHARS})) AS n_stored
+        FROM archive_records GROUP BY site, category)
+SELECT coalesce(s.site, a.site) AS site, coalesce(s.category, a.category) AS category, s.n_items,
+       coalesce(a.n_stored, 0)::BIGINT AS n_stored, s.n_items - coalesce(a.n_stored, 0) AS gap
+FROM shown s FULL OUTER JOIN arc a ON s.site = a.site AND s.category = a.category
+"""
+
+RECORD_COMPLETENESS_SQL = "SELECT site, count(*) AS n_records, " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS n_{c}_null, count(*) FILTER (WHERE {c} = '') AS n_{c}_empty"
+    for c in ("title", "tekst", "muziek", "zang", "album", "plaats")
+) + ", count(*) FILTER (WHERE lyrics IS NULL OR lyrics = 'None') AS n_no_lyrics FROM archive_records GROUP BY site"
+
+CONTENT_HASH_SQL = "SELECT category, link, md5(lyrics) AS lyrics_md5 FROM archive_records"

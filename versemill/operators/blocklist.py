@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versemill.functions.text import lower_text, strip_ws
+from versemill.functions.text import SQL_STRIP_CHARS, lower_text, strip_ws
 from versemill.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 
 
@@ -97,3 +97,22 @@ def blocklist_hits(archive: DataFrame, blocklist: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(exact, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_records"),
         F.coalesce(F.sum(F.when(~exact, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_near"),
     ).select("link", "n_lines", "n_records", "n_near")
+
+
+# Reference SQL (DuckDB dialect) over archive_records and blocked_links.
+READ_BLOCKLIST_SQL = "SELECT link FROM blocked_links"
+
+EXCLUDE_BLOCKLISTED_SQL = """
+SELECT a.* FROM archive_records a
+WHERE NOT EXISTS (SELECT 1 FROM blocked_links b WHERE b.link = a.link)
+"""
+
+BLOCKLIST_HITS_SQL = f"""
+WITH l AS (SELECT link, count(*) AS n_lines FROM blocked_links GROUP BY link)
+SELECT l.link, l.n_lines,
+  (SELECT count(*) FROM archive_records a WHERE a.link = l.link) AS n_records,
+  (SELECT count(*) FROM archive_records a
+    WHERE a.link <> l.link
+      AND lower(trim(a.link, {SQL_STRIP_CHARS})) = lower(trim(l.link, {SQL_STRIP_CHARS}))) AS n_near
+FROM l
+"""

@@ -96,3 +96,34 @@ def snapshot_history_diff(snapshots: DataFrame) -> DataFrame:
         .filter(F.col("change").isNotNull())
         .select("site", "batch_id", "category", "n_items", "old_n_items", "change")
     )
+
+
+# Reference SQL (DuckDB dialect) over category_snapshots.
+STORED_SNAPSHOT_SQL = """
+SELECT site, batch_id, cat_pos, category, n_items, link
+FROM category_snapshots s
+WHERE batch_id = (SELECT max(batch_id) FROM category_snapshots t WHERE t.site = s.site)
+"""
+
+LATEST_CATEGORIES_SQL = f"""
+WITH s AS ({STORED_SNAPSHOT_SQL})
+SELECT site, category, min(cat_pos) AS cat_pos,
+       arg_max(n_items, cat_pos) AS n_items, arg_max(link, cat_pos) AS link
+FROM s GROUP BY site, category
+"""
+
+SNAPSHOT_HISTORY_DIFF_SQL = """
+WITH lc AS (
+  SELECT site, batch_id, category, min(cat_pos) AS cat_pos,
+         arg_max(n_items, cat_pos) AS n_items, arg_max(link, cat_pos) AS link
+  FROM category_snapshots GROUP BY site, batch_id, category),
+b AS (SELECT DISTINCT site, batch_id FROM category_snapshots),
+p AS (SELECT site, batch_id, lag(batch_id) OVER (PARTITION BY site ORDER BY batch_id) AS prev FROM b)
+SELECT c.site, c.batch_id, c.category, c.n_items, o.n_items AS old_n_items,
+       CASE WHEN o.category IS NULL THEN 'new' ELSE 'grown' END AS change
+FROM lc c
+JOIN p ON c.site = p.site AND c.batch_id = p.batch_id AND p.prev IS NOT NULL
+LEFT JOIN lc o ON o.site = c.site AND o.batch_id = p.prev AND o.category = c.category
+WHERE o.category IS NULL
+   OR c.n_items > o.n_items OR (c.n_items = o.n_items AND c.link > o.link)
+"""

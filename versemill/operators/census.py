@@ -83,3 +83,12 @@ def approx_char_census(df: DataFrame, col: str, max_items: int = 1_000_000, k: i
         .select(F.col("item").alias("ch"), F.ascii("item").alias("codepoint"), F.col("count").cast("bigint").alias("n"))
         .orderBy("codepoint")
     )
+
+
+# Reference SQL (DuckDB dialect): census of the stored titles.
+TITLE_CENSUS_SQL = """
+SELECT ch, unicode(ch) AS codepoint, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(title, '(?s).')) AS ch FROM archive_records WHERE title IS NOT NULL)
+WHERE ch NOT IN (chr(10), chr(13))
+GROUP BY ch ORDER BY codepoint
+"""

@@ -1,8 +1,8 @@
 """Fetched responses: page kinds, the current page of each URL, and crawl health.
 
-``latest_fetch_per_url`` is the one place that decides which response later
-jobs treat as a URL's page. It is a single shuffle by URL (a window), which
-also counts every fetch of the URL, usable or not.
+``latest_pages`` is the one place that decides which response later jobs
+treat as a URL's page: one grouped aggregate by URL, which also counts every
+fetch of the URL, usable or not.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from versemill.functions.text import strip_ws
+from versemill.functions.text import SQL_STRIP_CHARS, strip_ws
 from versemill.profile import DEFAULT_PROFILE, SiteProfile
 
 
@@ -144,3 +144,49 @@ def fetch_counts(pages: DataFrame) -> DataFrame:
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
+
+
+# Reference SQL (DuckDB dialect) over the crawl_pages table.
+_SQL_SITE = "array_to_string(string_split(url, '/')[1:3], '/')"
+
+LATEST_FETCH_PER_URL_SQL = """
+SELECT url, page_id, fetched_at, html, n_fetches FROM (
+  SELECT *, count(*) OVER (PARTITION BY url) AS n_fetches,
+         row_number() OVER (PARTITION BY url
+           ORDER BY (status = 200 AND html IS NOT NULL) DESC, fetched_at DESC, page_id DESC) AS rn
+  FROM crawl_pages) t
+WHERE rn = 1 AND status = 200 AND html IS NOT NULL
+"""
+
+PAGE_INTAKE_VALIDATION_SQL = f"""
+WITH r AS (
+  SELECT *, {_SQL_SITE} AS site,
+         row_number() OVER (PARTITION BY url
+           ORDER BY (status = 200 AND html IS NOT NULL) DESC, fetched_at DESC, page_id DESC) AS rn
+  FROM crawl_pages)
+SELECT page_id, url, site,
+  CASE WHEN substr(url, length(site) + 1) = '/glossary' THEN 'index'
+       WHEN starts_with(substr(url, length(site) + 1), '/glossary/')
+         OR starts_with(substr(url, length(site) + 1), '/glossary?') THEN 'listing'
+       ELSE 'item' END AS kind,
+  status,
+  CASE WHEN status <> 200 THEN 'http_error'
+       WHEN html IS NULL OR trim(html, {SQL_STRIP_CHARS}) = '' THEN 'no_body'
+       WHEN rn <> 1 THEN 'superseded'
+       ELSE 'ok' END AS verdict
+FROM r
+"""
+
+FETCH_STATUS_SUMMARY_SQL = f"""
+WITH r AS (SELECT *, {_SQL_SITE} AS site FROM crawl_pages),
+k AS (
+  SELECT *, CASE WHEN substr(url, length(site) + 1) = '/glossary' THEN 'index'
+       WHEN starts_with(substr(url, length(site) + 1), '/glossary/')
+         OR starts_with(substr(url, length(site) + 1), '/glossary?') THEN 'listing'
+       ELSE 'item' END AS kind
+  FROM r)
+SELECT site, kind, status, count(*) AS n_rows, count(DISTINCT url) AS n_urls,
+       count(*) FILTER (WHERE html IS NULL) AS n_null_html,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM k GROUP BY site, kind, status
+"""
