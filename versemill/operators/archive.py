@@ -17,7 +17,7 @@ def archive_dedupe(archive: DataFrame) -> DataFrame:
     """One record per (site, category, stripped link): its smallest seq, and n_copies.
 
     A grouped min over struct(seq, fields...) keeps a row carrying the smallest
-    seq; partial aggregation folds repeats before the shuffle, so a large
+    seq (rows tied on seq: the smallest fields, NULL first); partial aggregation folds repeats before the shuffle, so a large
     group of copies never lands whole in one task.
     """
     keyed = archive.withColumn("link", strip_ws("link"))
@@ -111,16 +111,19 @@ def _stored_with_current_page(archive: DataFrame, pages: DataFrame,
 def changed_items(archive: DataFrame, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Stored songs whose current page gives other clean lyrics than the archived copy."""
     joined = _stored_with_current_page(archive, pages, profile, "inner")
-    old = corpus_text("lyrics", profile)
-    new = corpus_text("new_body_html", profile)
-    compared = joined.select("site", "category", "link", old.alias("_old"), new.alias("_new"))
-    return compared.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(
+    hashed = joined.select(
         "site",
         "category",
         "link",
-        content_hash("_old").alias("old_md5"),
-        content_hash("_new").alias("new_md5"),
+        content_hash(corpus_text("lyrics", profile)).alias("old_md5"),
+        content_hash(corpus_text("new_body_html", profile)).alias("new_md5"),
     )
+    # Keys are unique here; the aggregate keeps the filter from being pushed
+    # below the cleaning, which would clean every text twice.
+    per_key = hashed.groupBy("site", "category", "link").agg(
+        F.first("old_md5").alias("old_md5"), F.first("new_md5").alias("new_md5")
+    )
+    return per_key.filter(~F.col("old_md5").eqNullSafe(F.col("new_md5")))
 
 
 def refresh_changed_records(archive: DataFrame, pages: DataFrame,
@@ -151,11 +154,15 @@ def refresh_changed_records(archive: DataFrame, pages: DataFrame,
 
 # Reference SQL (DuckDB dialect) over archive_records and category_snapshots.
 ARCHIVE_DEDUPE_SQL = f"""
-SELECT site, category, trim(link, {SQL_STRIP_CHARS}) AS link, min(seq) AS seq,
-       arg_min(title, seq) AS title, arg_min(tekst, seq) AS tekst, arg_min(muziek, seq) AS muziek,
-       arg_min(zang, seq) AS zang, arg_min(album, seq) AS album, arg_min(plaats, seq) AS plaats,
-       arg_min(lyrics, seq) AS lyrics, count(*) AS n_copies
-FROM archive_records GROUP BY site, category, trim(link, {SQL_STRIP_CHARS})
+WITH k AS (SELECT *, trim(link, {SQL_STRIP_CHARS}) AS stripped FROM archive_records),
+r AS (
+  SELECT *, count(*) OVER (PARTITION BY site, category, stripped) AS n_copies,
+         row_number() OVER (PARTITION BY site, category, stripped
+           ORDER BY seq, title NULLS FIRST, tekst NULLS FIRST, muziek NULLS FIRST, zang NULLS FIRST,
+                    album NULLS FIRST, plaats NULLS FIRST, lyrics NULLS FIRST) AS rn
+  FROM k)
+SELECT site, category, stripped AS link, seq, title, tekst, muziek, zang, album, plaats, lyrics, n_copies
+FROM r WHERE rn = 1
 """
 
 CROSS_CATEGORY_ITEMS_SQL = f"""

@@ -119,18 +119,26 @@ def corpus_size_by_site(corpus_with_site: DataFrame) -> DataFrame:
 
 def exact_duplicate_lyrics(records: DataFrame, blocklist: DataFrame,
                            profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Groups of distinct stripped links whose clean, lower-cased lyrics are identical."""
+    """Groups of distinct stripped links whose clean, lower-cased lyrics are identical.
+
+    One pass: texts are hashed where they are cleaned, and only (hash, link)
+    pairs are shuffled; a group's link list is its output. NULL and empty
+    texts are dropped after the aggregation: a filter on the cleaned text
+    itself would be pushed below the projection and clean every text twice.
+    """
     kept = exclude_blocklisted(records, blocklist)
-    texts = kept.select(strip_ws("link").alias("link"), corpus_text("lyrics", profile).alias("text"))
-    hashed = texts.filter(F.col("text").isNotNull() & (F.col("text") != "")).select(
-        content_hash("text").alias("lyrics_md5"), "link"
+    hashed = kept.select(
+        strip_ws("link").alias("link"), content_hash(corpus_text("lyrics", profile)).alias("lyrics_md5")
     )
-    pairs = hashed.distinct()
-    dup = pairs.groupBy("lyrics_md5").agg(F.count(F.lit(1)).alias("n_links")).filter(F.col("n_links") >= 2)
+    empty_md5 = "d41d8cd98f00b204e9800998ecf8427e"
+    # The flag is an aggregate, so this filter stays above the aggregation.
+    no_text = F.max(F.col("lyrics_md5").isNull() | (F.col("lyrics_md5") == empty_md5))
     return (
-        pairs.join(dup, "lyrics_md5", "left_semi")
-        .groupBy("lyrics_md5")
-        .agg(F.count(F.lit(1)).alias("n_links"), F.sort_array(F.collect_list("link")).alias("links"))
+        hashed.groupBy("lyrics_md5")
+        .agg(F.sort_array(F.collect_set("link")).alias("links"), no_text.alias("_no_text"))
+        .withColumn("n_links", F.size("links").cast("bigint"))
+        .filter(~F.col("_no_text") & (F.col("n_links") >= 2))
+        .select("lyrics_md5", "n_links", "links")
     )
 
 

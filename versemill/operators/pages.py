@@ -52,25 +52,27 @@ def _ranked(pages: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame, kinds: tuple[str, ...] | None = None,
-                 profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+                 profile: SiteProfile = DEFAULT_PROFILE, with_html: bool = True) -> DataFrame:
     """The chosen usable response of every URL, with batch_id kept for link positions.
 
     A grouped max over struct(usable, fetched_at, page_id, ...) picks the
     latest usable fetch (ties: greatest page_id) with partial aggregation, so
     many refetches of one URL are folded before the shuffle. ``kinds``
     restricts to index, listing or item URLs first; all fetches of one URL
-    share its kind, so the choice per URL is unchanged.
+    share its kind, so the choice per URL is unchanged. Without ``with_html``
+    the bodies never enter the shuffle (html is NULL in the output).
     """
     src = pages.select("page_id", "url", "batch_id", "fetched_at", "status", "html")
     if kinds is not None:
         src = src.filter(page_kind("url", profile).isin(list(kinds)))
+    body = F.col("html") if with_html else F.lit(None).cast("string")
     best = F.max(
         F.struct(
             is_usable(src).alias("usable"),
             F.col("fetched_at"),
             F.col("page_id"),
             F.col("batch_id"),
-            F.col("html"),
+            body.alias("html"),
         )
     )
     return (

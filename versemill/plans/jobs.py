@@ -116,7 +116,7 @@ def listing_count_check(spark, folder):
     pages = t("crawl_pages")
     urls, listings = _all_listing_urls(pages)
     links = ex.extract_item_links(urls, listings)
-    latest = pg.latest_pages(pages, ("listing",))
+    latest = pg.latest_pages(pages, ("listing",), with_html=False)
     return lk.listing_count_check(_current(pages), urls, latest, links)
 
 
@@ -182,7 +182,7 @@ def attach_pages(spark, folder):
     pages = t("crawl_pages")
     urls, fresh = _full_visit(pages, t("archive_records"))
     wanted = lk.wanted_urls(urls, fresh)
-    return lk.attach_pages(wanted, pg.latest_pages(pages, ("listing", "item")))
+    return lk.attach_pages(wanted, pg.latest_pages(pages, ("listing", "item"), with_html=False))
 
 
 def pending_urls(spark, folder):
@@ -190,7 +190,7 @@ def pending_urls(spark, folder):
     pages = t("crawl_pages")
     urls, fresh = _full_visit(pages, t("archive_records"))
     wanted = lk.wanted_urls(urls, fresh)
-    pending = lk.pending_urls(wanted, pg.latest_pages(pages, ("listing", "item")), pages)
+    pending = lk.pending_urls(wanted, pg.latest_pages(pages, ("listing", "item"), with_html=False), pages)
     pending = pending.checkpoint(eager=True)
     pending.write.parquet(f"{new_run_dir(spark, 'pending')}/pending")
     return pending
@@ -200,11 +200,12 @@ def pending_urls(spark, folder):
 
 
 def _store(spark, folder, seeded: bool = True) -> SyncStore:
+    """A store in a fresh run folder whose base state is the folder's stored tables."""
     t = _tables(spark, folder)
-    store = SyncStore(spark, new_run_dir(spark, "sync"))
-    if seeded:
-        store.seed(t("archive_records"), t("category_snapshots"))
-    return store
+    if not seeded:
+        return SyncStore(spark, new_run_dir(spark, "sync"))
+    return SyncStore(spark, new_run_dir(spark, "sync"),
+                     base_archive=t("archive_records"), base_snapshots=t("category_snapshots"))
 
 
 def sync_incremental(spark, folder):

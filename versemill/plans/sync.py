@@ -60,7 +60,7 @@ def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
               fetch_counts: DataFrame | None = None) -> SyncPlan:
     """The lazy sync plan. ``fetch_counts`` (url, n_rows) replaces counting ``pages``
     when ``pages`` holds only each URL's current page."""
-    spans = parsed_spans(pages, profile)
+    spans = parsed_spans(pages, profile).persist()
     rows = spans.filter(F.col("reason").isNull()).select(
         "site", "cat_pos", "category", "n_items", F.concat("site", "href").alias("link")
     )
@@ -72,7 +72,7 @@ def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
     listings = parsed_listings(pages, profile).persist()
     listing_urls = expand_listing_pages(visit, extract_last_page(listings, profile))
     links = extract_item_links(listing_urls, listings)
-    fresh = new_links(links, archive)
+    fresh = new_links(links, archive).persist()
 
     items = item_pages(pages, profile).select(F.col("url").alias("_url"), "html")
     matched = fresh.join(items, fresh["link"] == items["_url"])
@@ -88,12 +88,14 @@ def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
     )
 
     wanted = wanted_urls(listing_urls, fresh)
-    pending = pending_urls(wanted, latest_pages(pages, ("listing", "item"), profile), pages, fetch_counts)
+    usable = latest_pages(pages, ("listing", "item"), profile, with_html=False)
+    pending = pending_urls(wanted, usable, pages, fetch_counts)
     rejects = extract_rejects(spans, listing_urls, listings)
     return SyncPlan(records, visit, rows, listing_urls, fresh, pending, rejects, stored_rows)
 
 
-def next_snapshot(plan: SyncPlan, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def next_snapshot(plan: SyncPlan, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
+                  pending: DataFrame | None = None) -> DataFrame:
     """Snapshot rows to save for sites that visited something.
 
     A site's current index rows, except that a category with pending URLs
@@ -102,11 +104,11 @@ def next_snapshot(plan: SyncPlan, pages: DataFrame, profile: SiteProfile = DEFAU
     """
     visited_sites = plan.visit.select("site").distinct()
     batch = (
-        latest_pages(pages, ("index",), profile)
+        latest_pages(pages, ("index",), profile, with_html=False)
         .groupBy(F.substring_index("url", "/", 3).alias("site"))
         .agg(F.max("batch_id").alias("batch_id"))
     )
-    waiting = plan.pending.select("site", "category").distinct()
+    waiting = (plan.pending if pending is None else pending).select("site", "category").distinct()
     fresh_rows = (
         plan.current_rows.join(visited_sites, "site", "left_semi")
         .join(waiting, ["site", "category"], "left_anti")
@@ -137,17 +139,17 @@ def run_sync(store: SyncStore, pages: DataFrame, profile: SiteProfile = DEFAULT_
              full: bool = False) -> DataFrame:
     """Run one sync against ``store`` and return the records it appended.
 
-    Everything derived from the stored state is materialised before the first
-    write; then records are appended, pending URLs and rejects written, and
-    the snapshot saved last.
+    Everything derived from the stored state is computed before the archive
+    changes: records are materialised, pending URLs and rejects written, and
+    the snapshot materialised from the written pending table. Then records are
+    appended and the snapshot saved last.
     """
     plan = plan_sync(pages, store.archive(), store.snapshots(), profile, full=full)
     records = materialize(plan.records.select(*ARCHIVE_COLUMNS))
-    pending = materialize(plan.pending)
-    rejects = materialize(plan.rejects)
-    snapshot = materialize(next_snapshot(plan, pages, profile))
+    store.write_side_table("pending", plan.pending)
+    store.write_side_table("rejects", plan.rejects)
+    pending = store.spark.read.parquet(store.pending_path)
+    snapshot = materialize(next_snapshot(plan, pages, profile, pending=pending))
     store.append_records(records)
-    store.write_side_table("pending", pending)
-    store.write_side_table("rejects", rejects)
     store.save_snapshot(snapshot)
     return records

@@ -83,11 +83,12 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it has fewer partitions than cores.
+    """Round-robin a freshly read table over the cluster when it has fewer splits than cores.
 
-    Small inputs are read as one partition; heavy per-row Python work on them
-    would otherwise run in a single task. Inputs that are already split are
-    returned unchanged, so large tables take no extra shuffle.
+    Small tables are read as one partition; heavy per-row Python work on them
+    would otherwise run in a single task. Tables already split are returned
+    unchanged, so large inputs take no extra shuffle. Use it on scans only:
+    counting the partitions of a plan with shuffles would run those shuffles.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
