@@ -8,6 +8,7 @@ from versemill.operators import extract as ex
 from versemill.operators import links as lk
 from versemill.operators import pages as pg
 
+# The pages below are invented for the tests, in the markup of the site family.
 BASE = "http://example.org"
 
 INDEX = (

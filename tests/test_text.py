@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from versemill.functions import markup
 from versemill.functions import text as tx
 
-# (what it pins, input fragment, expected clean text before lower-casing)
+# (what it pins, input fragment, expected clean text before lower-casing); the fragments
+# are made up for the tests.
 GOLDEN = [
     ("paragraphs; R1 only at the end", "<div><p>Hi!<br/>Yes.</p><p>No...</p></div>", "Hi!\nYes.\n\nNo"),
     ("source newlines and tabs fuse words", "one\ntwo\tsix", "onetwosix"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 
 from versemill.functions.htmltree import (
-    Element,
     Text,
     find_all,
     find_first,
@@ -92,6 +91,3 @@ def item_page(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     out["body_html"] = outer_html(body) if body is not None else None
     return out
 
-
-def page_anchor_text(el: Element) -> str:
-    return strip_ws(text_of(el))

@@ -98,5 +98,5 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-# The strip set as a SQL expression (for reference queries run outside Spark).
+# The strip set as a SQL expression, for the SQL versions of the jobs.
 SQL_STRIP_CHARS = " || ".join(f"chr({ord(ch)})" for ch in STRIP_CHARS)

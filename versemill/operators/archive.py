@@ -152,7 +152,7 @@ def refresh_changed_records(archive: DataFrame, pages: DataFrame,
     return joined.select("site", "category", "link", seq.alias("seq"), *merged, changed.alias("changed"))
 
 
-# Reference SQL (DuckDB dialect) over archive_records and category_snapshots.
+# The same results in SQL (DuckDB dialect), used to check the Spark jobs, over archive_records and category_snapshots.
 ARCHIVE_DEDUPE_SQL = f"""
 WITH k AS (SELECT *, trim(link, {SQL_STRIP_CHARS}) AS stripped FROM archive_records),
 r AS (

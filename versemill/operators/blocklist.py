@@ -99,7 +99,7 @@ def blocklist_hits(archive: DataFrame, blocklist: DataFrame) -> DataFrame:
     ).select("link", "n_lines", "n_records", "n_near")
 
 
-# Reference SQL (DuckDB dialect) over archive_records and blocked_links.
+# The same results in SQL (DuckDB dialect), used to check the Spark jobs, over archive_records and blocked_links.
 READ_BLOCKLIST_SQL = "SELECT link FROM blocked_links"
 
 EXCLUDE_BLOCKLISTED_SQL = """

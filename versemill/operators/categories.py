@@ -98,7 +98,7 @@ def snapshot_history_diff(snapshots: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over category_snapshots.
+# The same results in SQL (DuckDB dialect), used to check the Spark jobs, over category_snapshots.
 STORED_SNAPSHOT_SQL = """
 SELECT site, batch_id, cat_pos, category, n_items, link
 FROM category_snapshots s

@@ -148,7 +148,7 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-# Reference SQL (DuckDB dialect) over the crawl_pages table.
+# The same results in SQL (DuckDB dialect), used to check the Spark jobs, over the crawl_pages table.
 _SQL_SITE = "array_to_string(string_split(url, '/')[1:3], '/')"
 
 LATEST_FETCH_PER_URL_SQL = """
