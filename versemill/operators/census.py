@@ -85,7 +85,7 @@ def approx_char_census(df: DataFrame, col: str, max_items: int = 1_000_000, k: i
     )
 
 
-# The same results in SQL (DuckDB dialect), used to check the Spark jobs,: census of the stored titles.
+# The same results in SQL (DuckDB dialect), used to check the Spark jobs: census of the stored titles.
 TITLE_CENSUS_SQL = """
 SELECT ch, unicode(ch) AS codepoint, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(title, '(?s).')) AS ch FROM archive_records WHERE title IS NOT NULL)
