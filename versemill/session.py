@@ -90,7 +90,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     unchanged, so large inputs take no extra shuffle. Use it on scans only:
     counting the partitions of a plan with shuffles would run those shuffles.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
