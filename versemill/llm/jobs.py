@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versemill.llm import exact_dedup, mixing, packing, simhash, toxicity
+from versemill.llm import exact_dedup, mixing, neighbours, packing, personal_data, simhash, toxicity
+from versemill.llm import training_order as shards
 from versemill.llm.tables import documents
 from versemill.sources.tables import read_table
 
@@ -46,3 +47,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-identical texts that every document belongs to."""
     return simhash.near_duplicates(documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans to redact."""
+    found = personal_data.personal_data(documents(spark, folder))
+    counts = [F.size(F.filter("base", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
+              for n, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents' tokens in a shuffled order and tells where each sequence went."""
+    return shards.shuffled_shards(documents(spark, folder))
