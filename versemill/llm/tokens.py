@@ -20,25 +20,46 @@ def vocabulary_path(path: str | None = None) -> str:
 class WordTokens(dict):
     """Token ids (little-endian, four bytes each) by white-space delimited word.
 
-    The vocabulary never joins text across ASCII white space, so the ids of a
-    text are those of its words in a row. Remembered words are forgotten together once
-    they are ``limit`` many, which bounds the memory of a Python worker.
+    For vocabularies that drop white space and case: the ids of a text are then those of
+    its words in a row. Most new words are known ones with a capital or a full stop,
+    and plain words skip the tokenizer's splitting. Remembered words are forgotten together
+    once they are ``limit`` many, which bounds the memory of a Python worker.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
+        self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._limit = limit
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self._limit:
             self.clear()
-        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = self[word] = np.array(ids, dtype=ID_TYPE).tobytes()
+        self[word] = found = self._known(word) or self._new(word.decode())
         return found
 
+    def _known(self, word: bytes) -> bytes | None:
+        """The ids of a word that differs from another by case or by final stops and commas."""
+        if b"<|" in word:  # may hold a special token, whose case counts
+            return None
+        if (lower := word.lower()) != word:
+            return self[lower]
+        core = word.rstrip(b".,")
+        return self[core] + self[word[len(core):]] if core != word and core[-1:].isalpha() else None
+
+    def _new(self, word: str) -> bytes:
+        plain = word if word.isascii() else self._normalizer.normalize_str(word)
+        if plain.isalpha():
+            if not plain.isascii():
+                plain = self._as_bytes.pre_tokenize_str(plain)[0][0]
+            ids = [token.id for token in self._model.tokenize(plain)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, dtype=ID_TYPE).tobytes()
+
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
