@@ -140,10 +140,10 @@ def _links_in_lists(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[
 
 
 def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b): links between distinct fingerprints ``fp`` at most ``max_bits`` bits apart.
+    """(a, b): links between distinct fingerprints ``fp`` with the same components as all close pairs.
 
-    Every such pair is connected by the returned links, directly or through
-    others; pairs that are already connected within a posting list aren't repeated.
+    Two fingerprints are close when they differ in at most ``max_bits`` bits. Within a posting
+    list, all that close pairs connect is linked to one member, so links stay fewer than postings.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the posted position sets guarantee matches for 0 to 3 differing bits")

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
+import struct
 from functools import cache
 
-import numpy as np
-
 ID_TYPE = "<u4"
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -36,9 +35,11 @@ class WordTokens(dict):
         self._limit = limit
 
     def __missing__(self, word: bytes) -> bytes:
+        if known := self._known(word):
+            return known
         if len(self) >= self._limit:
             self.clear()
-        self[word] = found = self._known(word) or self._new(word.decode())
+        self[word] = found = self._new(word.decode())
         return found
 
     def _known(self, word: bytes) -> bytes | None:
@@ -58,7 +59,7 @@ class WordTokens(dict):
             ids = [token.id for token in self._model.tokenize(plain)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, dtype=ID_TYPE).tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
