@@ -327,11 +327,16 @@ def _escape_text(s: str) -> str:
 def outer_html(node: Element) -> str:
     """Re-serialise an element: lower-case names, double-quoted attributes, ``<br/>``."""
     out: list[str] = []
-    _write(node, out)
+    todo: list = [node]  # nodes to write and end tags to close, so that no nesting is too deep
+    while todo:
+        _write(todo.pop(), out, todo)
     return "".join(out)
 
 
-def _write(node, out):
+def _write(node, out, todo):
+    if isinstance(node, str):
+        out.append(node)
+        return
     if isinstance(node, Text):
         if node.kind == "text":
             out.append(_escape_text(node.data))
@@ -355,6 +360,5 @@ def _write(node, out):
         out.append("/>")
         return
     out.append(">")
-    for child in node.children:
-        _write(child, out)
-    out.append(f"</{node.name}>")
+    todo.append(f"</{node.name}>")
+    todo.extend(reversed(node.children))

@@ -26,6 +26,14 @@ _PAGE_NO = re.compile(r"page=([0-9]*)")
 _LONG_MAX = 2**63 - 1
 
 
+def _whole_number(digits: str, most: int) -> int | None:
+    """The number, or None beyond ``most``; digits of any length are safe."""
+    sign, digits = digits[:1] == "-", digits.lstrip("+-").lstrip("0")
+    if len(digits) > len(str(most)) or int(digits or 0) > most:
+        return None
+    return -int(digits or 0) if sign else int(digits or 0)
+
+
 def index_spans(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> list[dict]:
     """One entry per category span of a glossary index, readable or not.
 
@@ -35,7 +43,7 @@ def index_spans(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> list[dict]
     root = parse(html)
     for pos, span in enumerate(find_all(root, "span", exact_class=profile.index_span_class)):
         row = {"cat_pos": pos, "reason": None, "category": None, "href": None, "n_items": None}
-        anchor = find_first(span, "a")
+        anchor = next((a for a in find_all(span, "a") if a.get("href") is not None), None)
         href = anchor.get("href") if anchor is not None else None
         if href is None:
             row["reason"] = "span_no_anchor"
@@ -45,11 +53,12 @@ def index_spans(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> list[dict]
         count_text = None
         if isinstance(after, Text) and after.kind != "hidden":
             count_text = strip_ws(after.data).replace("(", "").replace(")", "")
-        if count_text is None or not _COUNT.fullmatch(count_text) or abs(int(count_text)) > _LONG_MAX:
+        count = _whole_number(count_text, _LONG_MAX) if count_text and _COUNT.fullmatch(count_text) else None
+        if count is None:
             row["reason"] = "span_bad_count"
             out.append(row)
             continue
-        row.update(category=strip_ws(text_of(anchor)), href=href, n_items=int(count_text))
+        row.update(category=strip_ws(text_of(anchor)), href=href, n_items=count)
         out.append(row)
     return out
 
@@ -65,7 +74,7 @@ def listing_page(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
         if href is not None:
             m = _PAGE_NO.search(href)
             if m and m.group(1):
-                last_page = min(int(m.group(1)), 2**31 - 1)
+                last_page = _whole_number(m.group(1), 2**31 - 1) or 0
     body = find_first(root, profile.listing_container)
     anchors = None
     if body is not None:

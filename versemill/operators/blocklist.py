@@ -20,32 +20,32 @@ def exclude_blocklisted(records: DataFrame, blocklist: DataFrame,
     )
 
 
-# Bits per entry and hash count for a 1% false-positive rate.
-_BITS_PER_ENTRY = 9.6
-_HASHES = 7
+# Bits per entry and hash count for a false-positive rate of about 0.3%.
+_BITS_PER_ENTRY = 12
+_HASHES = 8
 # Bits of one bitmap bucket (the fixed size of Spark's bitmap aggregates).
 _BUCKET_BITS = 32768
 
 
-def _bit_positions(link, n_bits: int, k: int = _HASHES):
-    """k positions from double hashing of two independent 64-bit hashes."""
-    h1 = F.xxhash64(link)
-    h2 = F.hash(link).cast("bigint")
-    return [F.pmod(h1 + F.lit(i) * h2, F.lit(n_bits)) for i in range(k)]
+def _bucket(link, n_buckets: int):
+    return F.pmod(F.xxhash64(link), F.lit(n_buckets))
 
 
-def bloom_filter(blocklist: DataFrame, expected_entries: int) -> tuple[DataFrame, int]:
-    """A Bloom filter of the lines as bitmap buckets: (bucket, bits) rows and the bit count.
+def _bit_offsets(link):
+    """A link's bits, all within its bucket, by double hashing of a second 64-bit hash."""
+    h = F.xxhash64(F.lit("bits"), link)
+    first, step = h.bitwiseAND(F.lit(_BUCKET_BITS - 1)), F.shiftright(h, 20).bitwiseAND(F.lit(_BUCKET_BITS - 1))
+    return [F.pmod(first + i * step.bitwiseOR(F.lit(1)), F.lit(_BUCKET_BITS)) for i in range(_HASHES)]
 
-    Built by Spark's bitmap aggregates; its size is fixed by ``expected_entries``
-    (about 1.2 bytes per entry), not by the records it is applied to.
+
+def bloom_filter(lines: DataFrame, n_buckets: int) -> DataFrame:
+    """A Bloom filter of the lines as (bucket, bits) bitmap rows.
+
+    Its size is fixed by the number of buckets, not by the records it is applied to.
     """
-    n_bits = max(_BUCKET_BITS, int(math.ceil(expected_entries * _BITS_PER_ENTRY / _BUCKET_BITS)) * _BUCKET_BITS)
-    positions = blocklist.select(F.explode(F.array(*_bit_positions(F.col("link"), n_bits))).alias("pos"))
-    buckets = positions.groupBy(F.floor(F.col("pos") / _BUCKET_BITS).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.col("pos") % _BUCKET_BITS).alias("bits")
-    )
-    return buckets, n_bits
+    positions = lines.select(
+        _bucket(F.col("link"), n_buckets).alias("bucket"), F.explode(F.array(*_bit_offsets(F.col("link")))).alias("pos"))
+    return positions.groupBy("bucket").agg(F.bitmap_construct_agg("pos").alias("bits"))
 
 
 def _bit_is_set(bits, offset):
@@ -54,28 +54,23 @@ def _bit_is_set(bits, offset):
 
 
 def approx_exclude_blocklisted(records: DataFrame, blocklist: DataFrame,
-                               max_filter_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+                               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Drop records whose link may be on the list, using a Bloom filter of the list.
 
-    No blocked link passes; about 1% of the other links are dropped too, and
-    equal links always share one fate. The filter is broadcast only because its
-    size is fixed by the list's distinct count; above ``max_filter_bytes`` the
-    exact anti-join is used instead.
+    No blocked link passes; about 0.3% of the other links are dropped too, and
+    equal links always share one fate. The filter takes 1.5 bytes a line; it is
+    broadcast up to ``max_broadcast_bytes`` and joined by shuffle beyond, with the same result.
     """
     lines = blocklist.select("link").distinct()
-    n_lines = lines.count()
-    buckets, n_bits = bloom_filter(lines, max(n_lines, 1))
-    if n_bits // 8 > max_filter_bytes:
-        return exclude_blocklisted(records, blocklist)
-    filt = F.broadcast(buckets)
-    out = records.withColumn("_pos", F.array(*_bit_positions(F.col("link"), n_bits)))
+    n_buckets = max(1, math.ceil(lines.count() * _BITS_PER_ENTRY / _BUCKET_BITS))
+    bits = bloom_filter(lines, n_buckets).select(F.col("bucket").alias("_bucket"), F.col("bits").alias("_bits"))
+    if n_buckets * _BUCKET_BITS // 8 <= max_broadcast_bytes:
+        bits = F.broadcast(bits)
     hit = F.lit(True)
-    for i in range(_HASHES):
-        b = filt.select(F.col("bucket").alias(f"_b{i}"), F.col("bits").alias(f"_bits{i}"))
-        pos = F.col("_pos")[i]
-        out = out.join(b, F.floor(pos / _BUCKET_BITS) == F.col(f"_b{i}"), "left")
-        hit = hit & _bit_is_set(F.col(f"_bits{i}"), pos % _BUCKET_BITS)
-    return out.filter(~hit).select(*records.columns)
+    for offset in _bit_offsets(F.col("link")):
+        hit = hit & _bit_is_set(F.col("_bits"), offset)
+    joined = records.withColumn("_bucket", _bucket(F.col("link"), n_buckets)).join(bits, "_bucket", "left")
+    return joined.filter(~hit).select(*records.columns)
 
 
 def blocklist_hits(archive: DataFrame, blocklist: DataFrame) -> DataFrame:

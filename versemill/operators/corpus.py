@@ -93,12 +93,13 @@ def ordered_corpus(records: DataFrame, blocklist: DataFrame,
                    profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """The corpus in archive insertion order, with pos.
 
-    Sites in code-point order; in a site, categories by their smallest seq;
+    Sites in code-point order; in a site, categories by their smallest seq in the
+    whole archive, blocked records included;
     in a category, rows by seq. Category minima come from a grouped
     aggregate joined back, so a large category is never gathered in one task.
     """
     kept = exclude_blocklisted(records, blocklist)
-    first_seq = kept.groupBy("site", "category").agg(F.min("seq").alias("_cat_seq"))
+    first_seq = records.groupBy("site", "category").agg(F.min("seq").alias("_cat_seq"))
     keyed = kept.join(first_seq, ["site", "category"])
     order = [F.col("site"), F.col("_cat_seq"), F.col("category"), F.col("seq"), F.col("link")]
     positioned = with_global_position(keyed, order)
@@ -122,15 +123,18 @@ def exact_duplicate_lyrics(records: DataFrame, blocklist: DataFrame,
     """Groups of distinct stripped links whose clean, lower-cased lyrics are identical.
 
     One pass: texts are hashed where they are cleaned, and only (hash, link)
-    pairs are shuffled; a group's link list is its output. NULL and empty
-    texts are dropped after the aggregation: a filter on the cleaned text
-    itself would be pushed below the projection and clean every text twice.
+    pairs are shuffled; a group's link list is its output. Records without text
+    lose their link before grouping, so their group gathers nothing, and are dropped
+    after it: a filter on the cleaned text itself would be pushed below the
+    projection and clean every text twice.
     """
     kept = exclude_blocklisted(records, blocklist)
     hashed = kept.select(
         strip_ws("link").alias("link"), content_hash(corpus_text("lyrics", profile)).alias("lyrics_md5")
     )
     empty_md5 = "d41d8cd98f00b204e9800998ecf8427e"
+    has_text = F.col("lyrics_md5").isNotNull() & (F.col("lyrics_md5") != empty_md5)
+    hashed = hashed.select("lyrics_md5", F.when(has_text, F.col("link")).alias("link"))
     # The flag is an aggregate, so this filter stays above the aggregation.
     no_text = F.max(F.col("lyrics_md5").isNull() | (F.col("lyrics_md5") == empty_md5))
     return (

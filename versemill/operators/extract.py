@@ -62,6 +62,10 @@ def extract_last_page(listings: DataFrame, profile: SiteProfile = DEFAULT_PROFIL
     )
 
 
+# A long page range is expanded in blocks of this many pages, so that no row holds all its numbers.
+_PAGE_BLOCK = 1000
+
+
 def expand_listing_pages(categories: DataFrame, last_pages: DataFrame) -> DataFrame:
     """Listing pages 0..last_page of each category; page 0 is the bare category link."""
     cats = categories.alias("c")
@@ -72,8 +76,14 @@ def expand_listing_pages(categories: DataFrame, last_pages: DataFrame) -> DataFr
         "c.site",
         "c.category",
         "c.cat_pos",
-        F.explode(F.sequence(F.lit(0), n)).alias("page_no"),
         "c.link",
+        n.alias("_last"),
+        F.explode(F.sequence(F.lit(0), F.floor(n / _PAGE_BLOCK))).alias("_block"),
+    ).withColumn(
+        "page_no",
+        F.explode(F.sequence(
+            (F.col("_block") * _PAGE_BLOCK).cast("int"),
+            F.least(F.col("_last").cast("bigint"), (F.col("_block") + 1) * _PAGE_BLOCK - 1).cast("int"))),
     ).select(
         "site",
         "category",

@@ -8,13 +8,15 @@ of pages, and every round is a distributed join.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versemill.operators.pages import url_path
 
 
-def listing_reachability(categories: DataFrame, listings: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def listing_reachability(categories: DataFrame, listings: DataFrame) -> DataFrame:
     """(site, category, url, hops, has_page) for every listing URL reached from a category link.
 
     Only pager hrefs equal to the category's path, or starting with that path
@@ -22,7 +24,7 @@ def listing_reachability(categories: DataFrame, listings: DataFrame, max_rounds:
     """
     edges = listings.select(
         F.col("url").alias("_from"), F.explode("pager_hrefs").alias("_href")
-    )
+    ).checkpoint(eager=True)
     keys = ["site", "category", "url"]
     start = categories.select(
         "site",
@@ -33,7 +35,7 @@ def listing_reachability(categories: DataFrame, listings: DataFrame, max_rounds:
     ).checkpoint(eager=True)
     reached = start
     frontier = start
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         step = (
             frontier.join(edges, frontier["url"] == edges["_from"])
             .filter((F.col("_href") == F.col("_path")) | F.col("_href").startswith(F.concat("_path", F.lit("?"))))

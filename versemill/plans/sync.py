@@ -108,7 +108,11 @@ def next_snapshot(plan: SyncPlan, pages: DataFrame, profile: SiteProfile = DEFAU
         .groupBy(F.substring_index("url", "/", 3).alias("site"))
         .agg(F.max("batch_id").alias("batch_id"))
     )
-    waiting = (plan.pending if pending is None else pending).select("site", "category").distinct()
+    # A pending URL can be wanted by several categories; all of them wait.
+    wanted = plan.listing_urls.select("url", "site", "category").unionByName(
+        plan.new_links.select(F.col("link").alias("url"), "site", "category"))
+    missing = (plan.pending if pending is None else pending).select("url")
+    waiting = wanted.join(missing, "url", "left_semi").select("site", "category").distinct()
     fresh_rows = (
         plan.current_rows.join(visited_sites, "site", "left_semi")
         .join(waiting, ["site", "category"], "left_anti")
