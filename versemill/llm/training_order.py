@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from versemill.llm.tables import text_bytes, written
 from versemill.llm.tokens import ID_TYPE, vocabulary_path, word_tokens
@@ -30,7 +31,7 @@ SHARD_SEQUENCES = 4096
 STORED_TYPE = "<u2"
 END = np.zeros(1, STORED_TYPE)
 _FEISTEL_ROUNDS = 4
-_SEQUENCE = "task int, nth long, doc_ids array<long>, tokens int, ids_crc32 long"
+_SEQUENCE = "task int, nth long, doc_ids array<long>, tokens int, ids_crc32 long, ids binary"
 
 
 def _mixed(half: np.ndarray, key: int, round_: int) -> np.ndarray:
@@ -92,9 +93,8 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_col: str =
 
     slot, shard, tokens (without padding), ids_crc32 (of the unpadded 16-bit ids) and doc_ids (in order).
     Every document is followed by id 0, a null or empty text being that id alone; a sequence that ends a task's
-    documents is padded with 0. ``docs`` must be read from files: it is tokenised once to number the
-    sequences and once to write them, which keeps ids off the disk in between, and a task that
-    finds other documents the second time fails. An empty table writes no shard and gives no rows.
+    documents is padded with 0. Texts are tokenised once: the sequences are stored compressed, which also
+    fixes their numbers, and travel so to their shards. An empty table writes no shard and gives no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -102,56 +102,36 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task = TaskContext.get().partitionId()
-        rows = ((task, nth, list(dict.fromkeys(ids)), len(tokens), zlib.crc32(tokens.tobytes()))
+        task, packer = TaskContext.get().partitionId(), ZstdCompressor()
+        rows = ((task, nth, list(dict.fromkeys(ids)), len(tokens), zlib.crc32(tokens.tobytes()),
+                 packer.compress(np.pad(tokens, (0, sequence_tokens - len(tokens))).tobytes()))
                 for nth, (tokens, ids) in enumerate(_sequences(batches, vocabulary, sequence_tokens)))
-        yield from _batched(rows, ["task", "nth", "doc_ids", "tokens", "ids_crc32"])
+        yield from _batched(rows, ["task", "nth", "doc_ids", "tokens", "ids_crc32", "ids"])
 
     numbered = written(texts.mapInPandas(number, _SEQUENCE), "sequences")
-    tasks = numbered.groupBy("task").agg(F.count(F.lit(1)), F.expr("bit_xor(ids_crc32 * (nth + 1))")).orderBy("task").collect()
     first, total = {}, 0
-    for task, count, check in tasks:
-        first[task], total = (total, count, check), total + count
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start, count, expected = first.get(TaskContext.get().partitionId(), (0, 0, 0))
-        seen = found = 0
-        held = []
-
-        def rows(held: list) -> pd.DataFrame:
-            where = slots(np.arange(start + seen - len(held), start + seen), total, key)
-            return pd.DataFrame({"slot": where, "ids": held})
-
-        for tokens, _ in _sequences(batches, vocabulary, sequence_tokens):
-            found ^= zlib.crc32(tokens.tobytes()) * (seen + 1)
-            seen += 1
-            held.append(np.pad(tokens, (0, sequence_tokens - len(tokens))).tobytes())
-            if len(held) == 256:
-                yield rows(held)
-                held = []
-        if (seen, found) != (count, expected):
-            raise ValueError("the documents changed while they were written")
-        if held:
-            yield rows(held)
+    for task, count in numbered.groupBy("task").count().orderBy("task").collect():  # one small row a task
+        first[task], total = total, total + count
+
+    @F.pandas_udf("long")
+    def slot(task: pd.Series, nth: pd.Series) -> pd.Series:
+        return pd.Series(slots(task.map(first).to_numpy(np.int64) + nth.to_numpy(np.int64), total, key))
+
+    @F.pandas_udf("binary")
+    def unpacked(ids: pd.Series) -> pd.Series:
+        return ids.map(ZstdDecompressor().decompress)
 
     shard = F.floor(F.col("slot") / shard_sequences).cast("int").alias("shard")
+    placed = numbered.withColumn("slot", slot("task", "nth"))
     if total:
         shards = -(-total // shard_sequences)
         (
-            texts.mapInPandas(place, "slot long, ids binary")
-            .select("slot", shard, F.col("ids").cast("string").alias("ids"))  # the same bytes, as text files take them
-            .repartition(shards, "shard").sortWithinPartitions("shard", "slot").select("shard", "ids")
+            placed.select("slot", shard, "ids").repartition(shards, "shard")
+            .select("slot", "shard", unpacked("ids").cast("string").alias("ids"))  # the same bytes, as text files take them
+            .sortWithinPartitions("shard", "slot").select("shard", "ids")
             .write.partitionBy("shard").option("lineSep", END.tobytes().decode()).text(path)
         )
-
-    def slot_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            starts = np.array([first[t][0] for t in batch["task"]], dtype=np.int64)
-            yield pd.DataFrame({"slot": slots(starts + batch["nth"].to_numpy(), total, key), "tokens": batch["tokens"],
-                                "ids_crc32": batch["ids_crc32"], "doc_ids": batch["doc_ids"]})
-
-    return numbered.mapInPandas(slot_of, "slot long, tokens int, ids_crc32 long, doc_ids array<long>").select(
-        "slot", shard, "tokens", "ids_crc32", "doc_ids")
+    return placed.select("slot", shard, "tokens", "ids_crc32", "doc_ids")
 
 
 def stride(sequence_tokens: int = SEQUENCE_TOKENS) -> int:
