@@ -279,26 +279,21 @@ def iter_elements(node: Element):
             stack.extend(reversed(n.children))
 
 
-def find_first(node: Element, tag: str, exact_class: str | None = None, class_token: str | None = None):
-    want = exact_class.split() if exact_class is not None else None
+def matching(node: Element, tag: str | None = None, classes: str | None = None):
+    """Descendants with the tag and classes: one class may be any of the element's, several must be its whole list."""
+    want = (classes or "").split()
     for el in iter_elements(node):
-        if el.name != tag:
-            continue
-        if want is not None and el.classes() != want:
-            continue
-        if class_token is not None and class_token not in el.classes():
-            continue
-        return el
-    return None
+        if tag is None or el.name == tag:
+            if not want or el.classes() == want or (len(want) == 1 and want[0] in el.classes()):
+                yield el
+
+
+def find_first(node: Element, tag: str | None = None, classes: str | None = None):
+    return next(matching(node, tag, classes), None)
 
 
-def find_all(node: Element, tag: str, exact_class: str | None = None):
-    want = exact_class.split() if exact_class is not None else None
-    return [
-        el
-        for el in iter_elements(node)
-        if el.name == tag and (want is None or el.classes() == want)
-    ]
+def find_all(node: Element, tag: str | None = None, classes: str | None = None):
+    return list(matching(node, tag, classes))
 
 
 def text_of(node: Element) -> str:

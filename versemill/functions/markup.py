@@ -7,7 +7,9 @@ replacements around them stay JVM-side.
 
 from __future__ import annotations
 
+import json
 import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -140,7 +142,11 @@ LISTING_TYPE = T.StructType(
             "anchors",
             T.ArrayType(
                 T.StructType(
-                    [T.StructField("link_pos", T.IntegerType()), T.StructField("href", T.StringType())]
+                    [
+                        T.StructField("link_pos", T.IntegerType()),
+                        T.StructField("href", T.StringType()),
+                        T.StructField("title", T.StringType()),
+                    ]
                 )
             ),
         ),
@@ -149,24 +155,39 @@ LISTING_TYPE = T.StructType(
 )
 
 
-def parse_index(html: Column | str, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+@lru_cache(maxsize=1024)
+def _profile_of(spec: str) -> SiteProfile:
+    return SiteProfile.from_spec(json.loads(spec))
+
+
+def _parse(page_rule, result: T.DataType, html: Column | str, profile: SiteProfile | Column) -> Column:
+    """Applies a rule to each page, under one profile or a column of profiles (``from_spec`` data as JSON)."""
+    if isinstance(profile, Column):
+        by_row = F.udf(lambda v, spec: None if v is None else page_rule(v, _profile_of(spec)), result, useArrow=True)
+        return by_row(_c(html), profile)
+    return F.udf(lambda v: None if v is None else page_rule(v, profile), result, useArrow=True)(_c(html))
+
+
+def parse_index(html: Column | str, profile: SiteProfile | Column = DEFAULT_PROFILE) -> Column:
     """Array of the index page's category spans (readable or with a reject reason)."""
+    return _parse(pagemodel.index_spans, SPAN_TYPE, html, profile)
 
-    @F.udf(SPAN_TYPE, useArrow=True)
-    def run(v):
-        return None if v is None else pagemodel.index_spans(v, profile)
 
-    return run(_c(html))
+def parse_listing(html: Column | str, profile: SiteProfile | Column = DEFAULT_PROFILE) -> Column:
+    """Struct of (last_page, anchors of the listing or NULL, pager hrefs)."""
+    return _parse(pagemodel.listing_page, LISTING_TYPE, html, profile)
 
 
-def parse_listing(html: Column | str, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
-    """Struct of (last_page, anchors of the first tbody or NULL, pager hrefs)."""
+def _named_values(html: str, profile: SiteProfile) -> dict:
+    item = pagemodel.item_page(html, profile)
+    fields = [{"name": name, "value": item[name]} for name in profile.field_columns]
+    return {"title": item["title"], "fields": fields, "body_html": item["body_html"]}
 
-    @F.udf(LISTING_TYPE, useArrow=True)
-    def run(v):
-        return None if v is None else pagemodel.listing_page(v, profile)
 
-    return run(_c(html))
+def parse_named_values(html: Column | str, profile: SiteProfile | Column) -> Column:
+    """Struct of (title, fields, body_html), for item pages whose fields differ by site."""
+    return _parse(_named_values, "title string, fields array<struct<name:string,value:string>>, body_html string",
+                  html, profile)
 
 
 def _c(col: Column | str) -> Column:

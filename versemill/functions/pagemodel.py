@@ -12,7 +12,6 @@ from versemill.functions.htmltree import (
     Text,
     find_all,
     find_first,
-    iter_elements,
     next_sibling,
     outer_html,
     parse,
@@ -22,7 +21,6 @@ from versemill.functions.htmltree import (
 from versemill.profile import DEFAULT_PROFILE, SiteProfile
 
 _COUNT = re.compile(r"[+-]?[0-9]+")
-_PAGE_NO = re.compile(r"page=([0-9]*)")
 _LONG_MAX = 2**63 - 1
 
 
@@ -41,7 +39,7 @@ def index_spans(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> list[dict]
     """
     out = []
     root = parse(html)
-    for pos, span in enumerate(find_all(root, "span", exact_class=profile.index_span_class)):
+    for pos, span in enumerate(find_all(root, profile.index_span_tag, profile.index_span_class)):
         row = {"cat_pos": pos, "reason": None, "category": None, "href": None, "n_items": None}
         anchor = next((a for a in find_all(span, "a") if a.get("href") is not None), None)
         href = anchor.get("href") if anchor is not None else None
@@ -67,22 +65,22 @@ def listing_page(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     """Pager number, item anchors of the first table body, and pager hrefs."""
     root = parse(html)
     last_page = 0
-    pager_li = find_first(root, "li", exact_class=profile.pager_last_class)
-    if pager_li is not None:
-        a = find_first(pager_li, "a")
+    pager_last = find_first(root, profile.pager_last_tag, profile.pager_last_class)
+    if pager_last is not None:
+        a = find_first(pager_last, "a")
         href = a.get("href") if a is not None else None
         if href is not None:
-            m = _PAGE_NO.search(href)
+            m = re.search(re.escape(profile.page_param) + "=([0-9]*)", href)
             if m and m.group(1):
                 last_page = _whole_number(m.group(1), 2**31 - 1) or 0
-    body = find_first(root, profile.listing_container)
+    body = find_first(root, profile.listing_container, profile.listing_class)
     anchors = None
     if body is not None:
-        anchors = [{"link_pos": i, "href": a.get("href")} for i, a in enumerate(find_all(body, "a"))]
+        anchors = [{"link_pos": i, "href": a.get("href"), "title": strip_ws(text_of(a))}
+                   for i, a in enumerate(find_all(body, "a"))]
     pager_hrefs = []
-    for ul in iter_elements(root):
-        if ul.name == "ul" and profile.pager_list_class in ul.classes():
-            pager_hrefs.extend(a.get("href") for a in find_all(ul, "a") if a.get("href") is not None)
+    for ul in find_all(root, "ul", profile.pager_list_class):
+        pager_hrefs.extend(a.get("href") for a in find_all(ul, "a") if a.get("href") is not None)
     return {"last_page": last_page, "anchors": anchors, "pager_hrefs": pager_hrefs}
 
 
@@ -90,13 +88,14 @@ def item_page(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     """Title, metadata fields and the re-serialised lyrics body of an item page."""
     root = parse(html)
     out: dict = {}
-    h1 = find_first(root, profile.title_tag, class_token=profile.title_class)
+    h1 = find_first(root, profile.title_tag, profile.title_class)
     out["title"] = strip_ws(text_of(h1)) if h1 is not None else None
-    for col, cls in profile.field_selectors():
-        holder = find_first(root, "div", exact_class=cls)
-        items = find_first(holder, "div", class_token=profile.field_items_class) if holder else None
-        out[col] = strip_ws(text_of(items)) if items is not None else None
-    body = find_first(root, profile.body_tag, exact_class=profile.body_class)
+    for col, path in profile.field_selectors():
+        value = root
+        for selector in path:
+            value = find_first(value, *selector) if value is not None else None
+        out[col] = strip_ws(text_of(value)) if value is not None else None
+    body = find_first(root, profile.body_tag, profile.body_class)
     out["body_html"] = outer_html(body) if body is not None else None
     return out
 

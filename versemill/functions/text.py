@@ -65,6 +65,11 @@ def fix_punctuation(col: Column | str) -> Column:
     return _apply_rules(_c(col), PUNCTUATION_RULES)
 
 
+def unify_markers(col: Column | str, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """Unify chorus and verse marker spellings; the rest of each marker line stays."""
+    return _apply_rules(_c(col), profile.marker_spellings())
+
+
 def canonicalize_markers(col: Column | str, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """Unify chorus/verse marker spellings, then cut the rest of each marker line."""
     return _apply_rules(_c(col), profile.marker_rules())

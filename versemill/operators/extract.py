@@ -8,31 +8,27 @@ applied before the parse, since Catalyst cannot push them through it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versemill.functions.markup import parse_index, parse_item, parse_listing
-from versemill.operators.pages import latest_pages, site_of, url_path
+from versemill.operators.pages import latest_pages, page_kind, site_of, url_path
 from versemill.profile import DEFAULT_PROFILE, SiteProfile
 
 
-def index_pages(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    latest = latest_pages(pages, ("index",), profile)
-    return latest.withColumn("site", site_of("url"))
+def spans_of(index_pages: DataFrame, profile: SiteProfile | Column = DEFAULT_PROFILE) -> DataFrame:
+    """Every category span of the given index pages: (site, url, cat_pos, reason, category, href, n_items)."""
+    return index_pages.select(site_of("url").alias("site"), "url", F.inline(parse_index("html", profile)))
 
 
 def parsed_spans(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Every category span of every index page: (site, url, cat_pos, reason, category, href, n_items)."""
-    idx = index_pages(pages, profile)
-    return idx.select(
-        "site", "url", F.inline(parse_index("html", profile))
-    )
+    """``spans_of`` every site's current index page."""
+    return spans_of(latest_pages(pages, ("index",), profile), profile)
 
 
-def extract_categories(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def readable_categories(spans: DataFrame) -> DataFrame:
     """One row per readable index span: (site, cat_pos, category, n_items, link)."""
-    spans = parsed_spans(pages, profile).filter(F.col("reason").isNull())
-    return spans.select(
+    return spans.filter(F.col("reason").isNull()).select(
         "site",
         "cat_pos",
         "category",
@@ -41,13 +37,35 @@ def extract_categories(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     )
 
 
-def parsed_listings(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Every current listing page parsed once: (url, site, batch_id, last_page, anchors, pager_hrefs).
+def extract_categories(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    return readable_categories(parsed_spans(pages, profile))
+
 
-    anchors is NULL when the page has no table body.
+def pages_of_categories(pages: DataFrame, categories: DataFrame, kind: Column) -> DataFrame:
+    """The pages whose URL, up to its query, is that of a category link.
+
+    Nearly all lie below the index path. Links that lead elsewhere are looked for apart, among the
+    item pages, so that without such links no item page is read.
     """
-    latest = latest_pages(pages, ("listing",), profile)
-    return latest.select(
+    below = page_kind("_listing") == "listing"
+    links = categories.select(F.substring_index("link", "?", 1).alias("_listing")).distinct()
+    listed = F.substring_index("url", "?", 1) == F.col("_listing")
+    return pages.filter(kind == "listing").join(links.filter(below), listed, "left_semi").unionByName(
+        pages.filter(kind == "item").join(links.filter(~below), listed, "left_semi"))
+
+
+def pages_at(pages: DataFrame, categories: DataFrame) -> DataFrame:
+    """As ``pages_of_categories``, for sites whose listings may lie anywhere."""
+    links = categories.select(F.substring_index("link", "?", 1).alias("_listing")).distinct()
+    return pages.join(links, F.substring_index("url", "?", 1) == F.col("_listing"), "left_semi")
+
+
+def listings_of(listing_pages: DataFrame, profile: SiteProfile | Column = DEFAULT_PROFILE) -> DataFrame:
+    """The given listing pages, parsed once: (url, site, batch_id, last_page, anchors, pager_hrefs).
+
+    anchors is NULL when the page has no listing.
+    """
+    return listing_pages.select(
         "url",
         site_of("url").alias("site"),
         "batch_id",
@@ -55,6 +73,15 @@ def parsed_listings(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
     ).select("url", "site", "batch_id", "p.last_page", "p.anchors", "p.pager_hrefs")
 
 
+def parsed_listings(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
+                    categories: DataFrame | None = None) -> DataFrame:
+    """``listings_of`` the categories' current pages, or of all pages below the index path."""
+    if categories is None:
+        return listings_of(latest_pages(pages, ("listing",), profile), profile)
+    fetched = pages_of_categories(pages, categories, page_kind("url", profile))
+    return listings_of(latest_pages(fetched, profile=profile), profile)
+
+
 def extract_last_page(listings: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """(url, last_page) of every listing page under the index path plus '/'."""
     return listings.filter(url_path("url").startswith(profile.index_path + "/")).select(
@@ -66,7 +93,8 @@ def extract_last_page(listings: DataFrame, profile: SiteProfile = DEFAULT_PROFIL
 _PAGE_BLOCK = 1000
 
 
-def expand_listing_pages(categories: DataFrame, last_pages: DataFrame) -> DataFrame:
+def expand_listing_pages(categories: DataFrame, last_pages: DataFrame,
+                         page_param: Column | str = "page") -> DataFrame:
     """Listing pages 0..last_page of each category; page 0 is the bare category link."""
     cats = categories.alias("c")
     lp = last_pages.select(F.col("url").alias("_lp_url"), "last_page")
@@ -78,6 +106,7 @@ def expand_listing_pages(categories: DataFrame, last_pages: DataFrame) -> DataFr
         "c.cat_pos",
         "c.link",
         n.alias("_last"),
+        F.lit(page_param).alias("_param"),
         F.explode(F.sequence(F.lit(0), F.floor(n / _PAGE_BLOCK))).alias("_block"),
     ).withColumn(
         "page_no",
@@ -90,16 +119,17 @@ def expand_listing_pages(categories: DataFrame, last_pages: DataFrame) -> DataFr
         "cat_pos",
         "page_no",
         F.when(F.col("page_no") == 0, F.col("link"))
-        .otherwise(F.concat("link", F.lit("?page="), F.col("page_no").cast("string")))
+        .otherwise(F.concat("link", F.lit("?"), "_param", F.lit("="), F.col("page_no").cast("string")))
         .alias("url"),
     )
 
 
-def extract_item_links(listing_urls: DataFrame, listings: DataFrame) -> DataFrame:
+def extract_item_links(listing_urls: DataFrame, listings: DataFrame, with_title: bool = False) -> DataFrame:
     """Every anchor with an href in the first table body of each wanted listing page.
 
     link is site + href (no resolution or trimming); seq is
     (batch_id of the page, cat_pos, page_no, link_pos). Repeats are kept.
+    ``with_title`` adds title, the anchor's text.
     """
     pages = listings.select(
         F.col("url").alias("_page_url"), F.col("batch_id").alias("_batch_id"), "anchors"
@@ -118,6 +148,7 @@ def extract_item_links(listing_urls: DataFrame, listings: DataFrame) -> DataFram
             F.col("page_no"),
             F.col("link_pos"),
         ).alias("seq"),
+        *(["title"] if with_title else []),
     )
 
 

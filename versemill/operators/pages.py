@@ -7,7 +7,7 @@ fetch of the URL, usable or not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from versemill.functions.text import SQL_STRIP_CHARS, strip_ws
@@ -39,18 +39,6 @@ def is_usable(pages: DataFrame) -> Column:
     return (F.col("status") == 200) & F.col("html").isNotNull()
 
 
-def _ranked(pages: DataFrame) -> DataFrame:
-    by_url = Window.partitionBy("url")
-    best_first = by_url.orderBy(
-        is_usable(pages).desc(), F.col("fetched_at").desc(), F.col("page_id").desc()
-    )
-    return (
-        pages.withColumn("_usable", is_usable(pages))
-        .withColumn("n_fetches", F.count(F.lit(1)).over(by_url))
-        .withColumn("_rank", F.row_number().over(best_first))
-    )
-
-
 def latest_pages(pages: DataFrame, kinds: tuple[str, ...] | None = None,
                  profile: SiteProfile = DEFAULT_PROFILE, with_html: bool = True) -> DataFrame:
     """The chosen usable response of every URL, with batch_id kept for link positions.
@@ -89,16 +77,21 @@ def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
 
 
 def page_intake_validation(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Every response with its site, kind and verdict (http_error, no_body, superseded, ok)."""
-    ranked = _ranked(pages.select("page_id", "url", "status", "html", "fetched_at"))
-    chosen = (F.col("_rank") == 1) & F.col("_usable")
+    """Every response with its site, kind and verdict (http_error, no_body, superseded, ok).
+
+    Bodies are reduced to a flag before any shuffle, and a URL's responses are never gathered:
+    a grouped maximum finds the current one, which is then looked up by its page_id.
+    """
+    no_body = F.col("html").isNull() | (strip_ws("html") == F.lit(""))
+    rows = pages.select("page_id", "url", "status", no_body.alias("_no_body"))
+    current = latest_pages(pages, profile=profile, with_html=False).select("page_id", F.lit(True).alias("_current"))
     verdict = (
         F.when(F.col("status") != 200, F.lit("http_error"))
-        .when(F.col("html").isNull() | (strip_ws("html") == F.lit("")), F.lit("no_body"))
-        .when(~chosen, F.lit("superseded"))
+        .when(F.col("_no_body"), F.lit("no_body"))
+        .when(F.col("_current").isNull(), F.lit("superseded"))
         .otherwise(F.lit("ok"))
     )
-    return ranked.select(
+    return rows.join(current, "page_id", "left").select(
         "page_id",
         "url",
         site_of("url").alias("site"),

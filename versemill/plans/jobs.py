@@ -22,11 +22,12 @@ from versemill.operators import corpus as cor
 from versemill.operators import extract as ex
 from versemill.operators import links as lk
 from versemill.operators import pages as pg
+from versemill.operators import review
 from versemill.operators.reachability import listing_reachability as _reachability
 from versemill.operators.scoring import blog_post_scores
 from versemill.plans.sync import run_sync
 from versemill.profile import DEFAULT_PROFILE
-from versemill.session import new_run_dir, ship_package, spread
+from versemill.session import new_run_dir, ship_package, spread, written
 from versemill.sources import tables as tb
 from versemill.sources.storage import SyncStore, VersionedTable, upsert
 
@@ -76,10 +77,15 @@ def _current(pages):
     return cat.latest_categories(ex.extract_categories(pages))
 
 
+def _current_listings(pages):
+    """Current categories, the URLs of their listing pages, and those pages parsed."""
+    current = written(_current(pages), "categories")
+    listings = written(ex.parsed_listings(pages, categories=current), "listings")
+    return current, ex.expand_listing_pages(current, listings.select("url", "last_page")), listings
+
+
 def _all_listing_urls(pages):
-    listings = ex.parsed_listings(pages).persist()
-    urls = ex.expand_listing_pages(_current(pages), ex.extract_last_page(listings))
-    return urls, listings
+    return _current_listings(pages)[1:]
 
 
 def expand_listing_pages(spark, folder):
@@ -116,14 +122,15 @@ def listing_count_check(spark, folder):
     pages = t("crawl_pages")
     urls, listings = _all_listing_urls(pages)
     links = ex.extract_item_links(urls, listings)
-    latest = pg.latest_pages(pages, ("listing",), with_html=False)
+    latest = pg.latest_pages(pages, with_html=False)
     return lk.listing_count_check(_current(pages), urls, latest, links)
 
 
 def listing_reachability(spark, folder):
     t = _tables(spark, folder)
     pages = t("crawl_pages")
-    return _reachability(_current(pages), ex.parsed_listings(pages))
+    current = written(_current(pages), "categories")
+    return _reachability(current, ex.parsed_listings(pages, categories=current))
 
 
 # --------------------------------------------------------------------------- categories
@@ -182,7 +189,7 @@ def attach_pages(spark, folder):
     pages = t("crawl_pages")
     urls, fresh = _full_visit(pages, t("archive_records"))
     wanted = lk.wanted_urls(urls, fresh)
-    return lk.attach_pages(wanted, pg.latest_pages(pages, ("listing", "item"), with_html=False))
+    return lk.attach_pages(wanted, pg.latest_pages(pages, with_html=False))
 
 
 def pending_urls(spark, folder):
@@ -190,7 +197,7 @@ def pending_urls(spark, folder):
     pages = t("crawl_pages")
     urls, fresh = _full_visit(pages, t("archive_records"))
     wanted = lk.wanted_urls(urls, fresh)
-    pending = lk.pending_urls(wanted, pg.latest_pages(pages, ("listing", "item"), with_html=False), pages)
+    pending = lk.pending_urls(wanted, pg.latest_pages(pages, with_html=False), pages)
     pending = pending.checkpoint(eager=True)
     pending.write.parquet(f"{new_run_dir(spark, 'pending')}/pending")
     return pending
@@ -380,7 +387,7 @@ def export_corpus_ordered(spark, folder):
     t = _tables(spark, folder)
     ordered = cor.ordered_corpus(spread(t("archive_records")), t("blocked_links"))
     out = f"{new_run_dir(spark, 'corpus')}/corpus_ordered"
-    ordered.orderBy("pos").write.mode("overwrite").option("ignoreNullFields", False).json(out)
+    ordered.write.mode("overwrite").option("ignoreNullFields", False).json(out)
     schema = T.StructType(CORPUS_SCHEMA.fields + [T.StructField("pos", T.LongType())])
     return spark.read.schema(schema).json(out)
 
@@ -416,6 +423,45 @@ def clean_page_text(spark, folder):
     return cor.clean_page_text(t("crawl_pages"), t("blocked_links"))
 
 
+# --------------------------------------------------------------------------- reviews
+
+
+def _all_records(t):
+    """The stored records of all sites, partners' included."""
+    return t("archive_records").unionByName(t("partner_records"))
+
+
+def _all_pages(t):
+    return t("crawl_pages").unionByName(t("partner_pages"))
+
+
+def withdrawn_items(spark, folder):
+    t = _tables(spark, folder)
+    pages = _all_pages(t)
+    current, urls, listings = _current_listings(pages)
+    return review.withdrawn_items(_all_records(t), pages, current, urls, ex.extract_item_links(urls, listings))
+
+
+def listing_order_check(spark, folder):
+    t = _tables(spark, folder)
+    _, urls, listings = _current_listings(_all_pages(t))
+    return review.unsorted_listings(ex.extract_item_links(urls, listings, with_title=True))
+
+
+def marker_cut_audit(spark, folder):
+    t = _tables(spark, folder)
+    return review.marker_cuts(spread(_all_records(t)), t("blocked_links"))
+
+
+def corpus_credits(spark, folder):
+    """Writes the corpus and, beside it, the songs and makers behind each of its texts."""
+    out = new_run_dir(spark, "corpus")
+    corpus = written(_corpus(spark, folder, keep=("link",)), "texts")
+    cor.write_corpus(corpus.drop("link"), f"{out}/corpus")
+    review.corpus_credits(corpus).write.parquet(f"{out}/credits")
+    return spark.read.parquet(f"{out}/credits")
+
+
 # --------------------------------------------------------------------------- census
 
 

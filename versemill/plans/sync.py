@@ -10,7 +10,8 @@ The plan, per site:
 5. append the records, write pending URLs and rejects, and save the snapshot
    last, keeping a category's old entry while it still has pending URLs.
 
-Steps 1-4 are one lazy DataFrame plan. Records are materialised before they
+The current pages and the small tables derived from them are written as they
+are found, so no step repeats another's parsing. Records are materialised before they
 are appended, since the same plan reads the archive it appends to, and the
 snapshot is written after the records, so a crash in between only makes the
 next run redo the same categories; that run skips the links already stored.
@@ -27,23 +28,24 @@ from versemill.operators.categories import categories_to_visit, latest_categorie
 from versemill.operators.extract import (
     expand_listing_pages,
     extract_item_links,
-    extract_last_page,
     extract_rejects,
-    item_pages,
-    parsed_listings,
-    parsed_spans,
+    listings_of,
+    pages_of_categories,
+    readable_categories,
+    spans_of,
     with_item_fields,
 )
 from versemill.operators.links import new_links, pending_urls, wanted_urls
-from versemill.operators.pages import latest_pages
+from versemill.operators.pages import latest_pages, page_kind
 from versemill.profile import DEFAULT_PROFILE, SiteProfile
+from versemill.session import spread, written
 from versemill.sources.storage import SyncStore
 from versemill.sources.tables import ARCHIVE_COLUMNS
 
 
 @dataclass
 class SyncPlan:
-    """Lazy outputs of one sync."""
+    """Outputs of one sync."""
 
     records: DataFrame
     visit: DataFrame
@@ -58,23 +60,28 @@ class SyncPlan:
 def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
               profile: SiteProfile = DEFAULT_PROFILE, full: bool = False,
               fetch_counts: DataFrame | None = None) -> SyncPlan:
-    """The lazy sync plan. ``fetch_counts`` (url, n_rows) replaces counting ``pages``
-    when ``pages`` holds only each URL's current page."""
-    spans = parsed_spans(pages, profile).persist()
-    rows = spans.filter(F.col("reason").isNull()).select(
-        "site", "cat_pos", "category", "n_items", F.concat("site", "href").alias("link")
-    )
+    """What a sync does. ``fetch_counts`` (url, n_rows) replaces counting ``pages``
+    when ``pages`` holds only each URL's current page.
+
+    The bodies of the crawl are read once: each URL's current page is written by page kind, and
+    every later step reads only its kind.
+    """
+    kind = F.col("kind")
+    chosen = latest_pages(pages, profile=profile).withColumn("kind", page_kind("url", profile))
+    chosen = spread(written(chosen, "pages", "kind"))
+    spans = written(spans_of(chosen.filter(kind == "index"), profile), "spans")
+    rows = readable_categories(spans)
     current = latest_categories(rows)
     stored_rows = stored_snapshot(snapshots)
     stored = latest_categories(stored_rows)
-    visit = categories_to_visit(current, stored, full=full)
+    visit = written(categories_to_visit(current, stored, full=full), "visit")
 
-    listings = parsed_listings(pages, profile).persist()
-    listing_urls = expand_listing_pages(visit, extract_last_page(listings, profile))
+    listings = written(listings_of(pages_of_categories(chosen, visit, kind), profile), "listings")
+    listing_urls = expand_listing_pages(visit, listings.select("url", "last_page"), profile.page_param)
     links = extract_item_links(listing_urls, listings)
-    fresh = new_links(links, archive).persist()
+    fresh = written(new_links(links, archive), "links")
 
-    items = item_pages(pages, profile).select(F.col("url").alias("_url"), "html")
+    items = chosen.select(F.col("url").alias("_url"), "html")
     matched = fresh.join(items, fresh["link"] == items["_url"])
     parsed = with_item_fields(matched, profile=profile)
     records = parsed.select(
@@ -88,8 +95,7 @@ def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
     )
 
     wanted = wanted_urls(listing_urls, fresh)
-    usable = latest_pages(pages, ("listing", "item"), profile, with_html=False)
-    pending = pending_urls(wanted, usable, pages, fetch_counts)
+    pending = pending_urls(wanted, chosen.select("url"), pages, fetch_counts)
     rejects = extract_rejects(spans, listing_urls, listings)
     return SyncPlan(records, visit, rows, listing_urls, fresh, pending, rejects, stored_rows)
 

@@ -62,29 +62,38 @@ class SiteProfile:
     """Selectors, fields and cleaning rules of one family of sites."""
 
     index_path: str = "/glossary"
-    index_span_class: str = "views-summary views-summary-unformatted"
-    pager_last_class: str = "pager-last last"
+    page_param: str = "page"
+    index_span_tag: str | None = "span"
+    index_span_class: str | None = "views-summary views-summary-unformatted"
+    pager_last_tag: str | None = "li"
+    pager_last_class: str | None = "pager-last last"
     pager_list_class: str = "pager"
-    title_tag: str = "h1"
-    title_class: str = "title"
-    body_tag: str = "div"
-    body_class: str = "field field-name-body field-type-text-with-summary field-label-hidden"
+    title_tag: str | None = "h1"
+    title_class: str | None = "title"
+    body_tag: str | None = "div"
+    body_class: str | None = "field field-name-body field-type-text-with-summary field-label-hidden"
     field_class_template: str = "field field-name-field-{name} field-type-{type} field-label-inline clearfix"
     field_items_class: str = "field-items"
     fields: tuple[tuple[str, str, str], ...] = DEFAULT_FIELDS
     char_map: tuple[tuple[str, str], ...] = DEFAULT_CHAR_MAP
     markers: tuple[tuple[str, str], ...] = DEFAULT_MARKERS
     # Item links of a listing page are the anchors of its first element of this tag.
-    listing_container: str = "tbody"
+    listing_container: str | None = "tbody"
+    listing_class: str | None = None
+    # Metadata values that have their own elements: (column, tag, classes). They replace ``fields``.
+    values: tuple[tuple[str, str | None, str | None], ...] | None = None
 
     @property
     def field_columns(self) -> tuple[str, ...]:
-        return tuple(c for c, _, _ in self.fields)
+        return tuple(c for c, _, _ in (self.fields if self.values is None else self.values))
 
-    def field_selectors(self) -> tuple[tuple[str, str], ...]:
-        """(column, exact class list of the field div)."""
+    def field_selectors(self) -> tuple[tuple[str, tuple[tuple[str | None, str | None], ...]], ...]:
+        """(column, selectors to follow from the page down to the value)."""
+        if self.values is not None:
+            return tuple((col, ((tag, classes),)) for col, tag, classes in self.values)
         return tuple(
-            (col, self.field_class_template.format(name=n, type=t)) for col, n, t in self.fields
+            (col, (("div", self.field_class_template.format(name=n, type=t)), ("div", self.field_items_class)))
+            for col, n, t in self.fields
         )
 
     def with_chars(self, extra: dict[str, str]) -> "SiteProfile":
@@ -118,23 +127,33 @@ class SiteProfile:
 
         Known selector keys override the defaults; ``fields`` replaces the
         field list; ``extra_chars`` and ``extra_markers`` extend the character
-        map and the marker rules.
+        map and the marker rules. An unknown key is an error.
         """
-        simple = {k: v for k, v in spec.items() if k in cls.__dataclass_fields__ and k not in ("fields", "char_map", "markers")}
-        prof = cls(**simple)
-        if "fields" in spec:
-            prof = replace(prof, fields=tuple(tuple(f) for f in spec["fields"]))
+        lists = ("fields", "values")
+        extras = ("extra_chars", "extra_markers")
+        unknown = set(spec) - (set(cls.__dataclass_fields__) - {"char_map", "markers"}) - set(extras)
+        if unknown:
+            raise ValueError(f"unknown profile keys: {sorted(unknown)}")
+        prof = cls(**{k: v for k, v in spec.items() if k not in lists + extras})
+        for name in lists:
+            if spec.get(name) is not None:
+                prof = replace(prof, **{name: tuple(tuple(f) for f in spec[name])})
         if spec.get("extra_chars"):
             prof = prof.with_chars(dict(spec["extra_chars"]))
         if spec.get("extra_markers"):
             prof = replace(prof, markers=prof.markers + tuple(tuple(m) for m in spec["extra_markers"]))
         return prof
 
+    def marker_spellings(self) -> tuple[tuple[str, str], ...]:
+        """Rules that unify the markers' spellings."""
+        return tuple((f"(?iu){pattern}", canonical) for pattern, canonical in self.markers)
+
+    def marker_line(self) -> str:
+        """A marker (group 1) and the rest of its line (group 2), which the cleaning cuts."""
+        return f"({'|'.join(canonical for _, canonical in self.markers)})([^\\n]*)"
+
     def marker_rules(self) -> tuple[tuple[str, str], ...]:
-        rules = [(f"(?iu){pattern}", canonical) for pattern, canonical in self.markers]
-        names = "|".join(canonical for _, canonical in self.markers)
-        rules.append((f"({names})[^\\n]*", "$1"))
-        return tuple(rules)
+        return self.marker_spellings() + ((self.marker_line(), "$1"),)
 
 
 DEFAULT_PROFILE = SiteProfile()

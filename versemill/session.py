@@ -61,6 +61,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """``df`` written under the shared folder and read back, so that later steps neither repeat its work nor lose it."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def measured_size(df: DataFrame, columns: list[str] | None = None) -> tuple[int, int]:
     """(rows, approximate bytes) of a DataFrame, measured by one aggregate pass."""
     cols = columns or df.columns
