@@ -34,18 +34,19 @@ def char_census(df: DataFrame, col: str) -> DataFrame:
 def char_census_with_rows(df: DataFrame, col: str, link_col: str) -> DataFrame:
     """(ch, codepoint, n, n_records, example_link): occurrences, rows holding it, smallest link.
 
-    Each row's characters are first counted per row (one row id per input
-    row), then per character.
+    A row gives each of its code points, and once more each different one, marked. So both counts
+    come from one aggregation that folds within the tasks.
     """
-    rows = df.select(F.monotonically_increasing_id().alias("_rid"), F.col(link_col).alias("_link"), F.col(col).alias("_t"))
-    per_row = (
-        rows.select("_rid", "_link", F.explode(code_points(F.col("_t"))).alias("ch"))
-        .groupBy("_rid", "_link", "ch")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return per_row.groupBy("ch").agg(
-        F.sum("_n").cast("bigint").alias("n"),
-        F.count(F.lit(1)).alias("n_records"),
+    chars = df.select(F.col(link_col).alias("_link"), code_points(F.col(col)).alias("_chars"))
+
+    def marked(values: Column, first: bool) -> Column:
+        return F.transform(values, lambda c: F.struct(c.alias("ch"), F.lit(first).alias("_first")))
+
+    rows = chars.select("_link", F.inline(F.concat(
+        marked(F.col("_chars"), False), marked(F.array_distinct("_chars"), True))))
+    return rows.groupBy("ch").agg(
+        F.count_if(~F.col("_first")).alias("n"),
+        F.count_if("_first").alias("n_records"),
         F.min("_link").alias("example_link"),
     ).select("ch", F.ascii("ch").alias("codepoint"), "n", "n_records", "example_link")
 
