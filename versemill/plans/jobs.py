@@ -23,6 +23,7 @@ from versemill.operators import extract as ex
 from versemill.operators import links as lk
 from versemill.operators import pages as pg
 from versemill.operators import review
+from versemill.operators.near_duplicates import near_duplicate_lyrics
 from versemill.operators.reachability import listing_reachability as _reachability
 from versemill.operators.scoring import blog_post_scores
 from versemill.plans.sync import run_sync
@@ -462,6 +463,12 @@ def corpus_credits(spark, folder):
     return spark.read.parquet(f"{out}/credits")
 
 
+def corpus_near_duplicates(spark, folder):
+    """Pairs of songs with nearly equal lyrics, partners' songs included, for review before training."""
+    t = _tables(spark, folder)
+    return near_duplicate_lyrics(spread(_all_records(t)), t("blocked_links"))
+
+
 # --------------------------------------------------------------------------- census
 
 
