@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one written table after each stage.
 
 Every stage takes (spark, docs, folder): the documents that the stage before it kept, and the folder
-with the labels. All stages but the last return documents with their columns unchanged.
+with the labels. All stages but the last return documents with their columns unchanged. Documents need an
+id: a row without one can't be tied to a decision and leaves at the first stage.
 """
 
 from __future__ import annotations

@@ -215,3 +215,11 @@ def test_strict_personal_data(spark):
 def test_redaction(spark):
     row = spark.createDataFrame([("mail a@b.cc now", [(5, 0, 11), (7, 0, 11)])], "t string, s array<struct<start:int,kind:int,end:int>>")
     assert row.select(personal_data.redact(F.col("t"), F.col("s"))).first()[0] == "mail [email] now"
+
+
+def test_missing_ids_leave_the_others_exact(spark):
+    large = 2 ** 60 + 1  # not a whole number in double precision
+    rows = [(None, "a  b"), (large, "a b"), (large + 2, "a b"), (None, "c")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in found} == {
+        (None, large, 3, False), (large, large, 3, True), (large + 2, large, 3, False), (None, None, 1, True)}

@@ -117,6 +117,7 @@ class DigestBucket:
 
 _STORED, _DELETED, _INSERTED = 0, 1, 2
 _CHANGE = "digest binary, step int, doc_id long, n long"
+_NO_ID = (1 << 63) - 1  # stands for a missing id within the index: larger than any other, and still a whole number
 
 
 def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,6 +150,10 @@ def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                        F.unhex(text_digest(F.col(text_col))).alias("digest"))
 
 
+def _known(id_col: str) -> Column:
+    return F.coalesce(id_col, F.lit(_NO_ID)).alias("doc_id")
+
+
 def digest_groups(inserted: DataFrame, stored: DataFrame | None = None,
                   deleted: DataFrame | None = None, left: DataFrame | None = None) -> DataFrame:
     """(digest, keep_id, group_size) of every live digest after a set of changes.
@@ -160,11 +165,11 @@ def digest_groups(inserted: DataFrame, stored: DataFrame | None = None,
     """
     ship_package(inserted.sparkSession)
     one = F.lit(1).cast("long").alias("n")
-    changes = inserted.select("digest", F.lit(_INSERTED).alias("step"), "doc_id", one).mapInPandas(
+    changes = inserted.select("digest", F.lit(_INSERTED).alias("step"), _known("doc_id"), one).mapInPandas(
         _combined, _CHANGE)
     if stored is not None:
         changes = changes.unionByName(stored.select(
-            "digest", F.lit(_STORED).alias("step"), F.col("keep_id").alias("doc_id"),
+            "digest", F.lit(_STORED).alias("step"), _known("keep_id"),
             F.col("group_size").alias("n")))
     if deleted is not None:
         if left is None:
@@ -172,10 +177,11 @@ def digest_groups(inserted: DataFrame, stored: DataFrame | None = None,
         gone = deleted.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
         heirs = left.join(gone, "digest", "left_semi").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         changes = changes.unionByName(gone.join(heirs, "digest", "left").select(
-            "digest", F.lit(_DELETED).alias("step"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "n"))
+            "digest", F.lit(_DELETED).alias("step"), _known("doc_id"), "n"))
     return (
         changes.repartition("digest").sortWithinPartitions("step")
         .mapInPandas(_apply, "digest binary, keep_id long, group_size long")
+        .withColumn("keep_id", F.nullif("keep_id", F.lit(_NO_ID)))
     )
 
 
@@ -185,10 +191,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal when identical after each white-space run becomes one space;
     the smallest id of equal texts stays. Null and empty texts are equal to each
     other. Rows that repeat an id and text count each in ``group_size`` and share
-    the verdict. An empty table gives no rows; other columns are ignored.
+    the verdict. A row without an id counts too, and stays only if no equal text has one. An empty table gives no rows; other columns are ignored.
     """
     rows = written(digests(docs, id_col, text_col), "digests")
     return rows.join(digest_groups(rows), "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
