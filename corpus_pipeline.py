@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thins out text of poor quality until good text has its target share of the tokens."""
-    mixed = mixing.mix(docs, jobs.quality_labels(spark, folder), jobs.QUALITY_TARGETS)
+    """Thins out text of poor quality until good text has at least its target share of the tokens."""
+    mixed = mixing.mix(docs, jobs.quality_labels(spark, folder), jobs.QUALITY_TARGETS, at_least="good")
     return _only(docs, mixed.where("copies > 0"))
 
 

@@ -9,7 +9,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from versemill.llm import exact_dedup, mixing, packing, personal_data, simhash, toxicity, training_order
+import corpus_pipeline
+from versemill.llm import exact_dedup, jobs, mixing, packing, personal_data, simhash, toxicity, training_order
 from versemill.llm.tokens import vocabulary_path, word_tokens
 
 BASE = "the quick brown fox jumps over the lazy dog while many other animals look on and wonder about it all day "
@@ -186,6 +187,18 @@ def test_mixture_meets_its_targets(spark, data_dir):
     assert mixing.mix(docs.limit(0), domains, {"1": 1, "0": 1}).count() == 0
 
 
+def test_scarce_poor_text_costs_no_good_text(spark, data_dir, tmp_path):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    poor = labels.where("quality = 0").select("doc_id").orderBy("doc_id")
+    few = docs.join(labels.where("quality = 1"), "doc_id", "left_semi").unionByName(docs.join(poor.limit(8), "doc_id", "left_semi"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    few.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.quality_mixture(spark, str(tmp_path)).toPandas()
+    assert 0 < rows.tokens.to_numpy() @ np.stack(rows.posterior)[:, 1] < 0.05 * rows.tokens.sum()
+    assert (rows.rate == 1).all()
+    assert corpus_pipeline.mix_quality(spark, few, str(tmp_path)).count() == few.count() == len(rows)
+
+
 def _strict_spans(text):
     def luhn(digits):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0

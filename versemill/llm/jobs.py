@@ -35,8 +35,8 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates that bring text of good quality to 95% of the training tokens."""
-    return mixing.mix(documents(spark, folder), quality_labels(spark, folder), QUALITY_TARGETS)
+    """Rates that bring text of good quality to at least 95% of the training tokens."""
+    return mixing.mix(documents(spark, folder), quality_labels(spark, folder), QUALITY_TARGETS, at_least="good")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,11 +84,12 @@ def _rates(posterior: np.ndarray, steps: np.ndarray, max_rate: float) -> np.ndar
     return rate
 
 
-def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0) -> DataFrame:
+def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0, at_least: int | None = None) -> DataFrame:
     """Adds ``rate`` to (doc_id, tokens, posterior) rows.
 
     ``targets`` are the domains' shares. Their total is as large as ``max_rate``
-    copies of the scarcest domain allow. Residuals are weighted by domain size, which
+    copies of the scarcest domain allow. The target of domain ``at_least`` is a lower bound:
+    where the documents meet it as they are, all keep rate 1. Residuals are weighted by domain size, which
     makes a step of length one safe. Steps end once no domain is further than
     ``TOLERANCE`` of the total from its target, or the rates stop moving.
     """
@@ -112,6 +113,8 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0) -
     natural = now = totals()
     reachable = (wanted > 0) & (natural > 0)
     budget = (natural[reachable] * max_rate / wanted[reachable]).min() if reachable.any() else 0.0
+    if at_least is not None and natural[at_least] >= wanted[at_least] * natural.sum():
+        budget = 0.0  # nothing to thin out
     while len(steps) < MAX_STEPS:
         away = now - wanted * budget
         if budget == 0 or np.abs(away).max() <= TOLERANCE * budget:
@@ -132,16 +135,18 @@ def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0) -
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
-        text_col: str = "text", max_rate: float = 1.0, seed: int = 0) -> DataFrame:
+        text_col: str = "text", max_rate: float = 1.0, seed: int = 0, at_least: str | None = None) -> DataFrame:
     """One row per document: doc_id, tokens, posterior (in the order of ``targets``), rate and copies.
 
     ``copies`` is the rate rounded up or down by a hash of the id, so its mean is the
     rate and reruns agree. With ``max_rate`` 1 documents are kept or dropped, never
-    repeated. Null and empty texts have no tokens and follow their posterior; repeated
+    repeated. The target of the domain ``at_least`` is a lower bound: documents that meet it as they are
+    all keep rate 1. Null and empty texts have no tokens and follow their posterior; repeated
     rows get equal results; an empty table gives no rows; other columns are ignored.
     """
     members = written(domain_posteriors(docs, labelled, list(targets), id_col, text_col), "posteriors")
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) / 1_000_000
     whole = F.floor("rate")
-    return fit_rates(members, list(targets.values()), max_rate).withColumn(
+    bound = None if at_least is None else list(targets).index(at_least)
+    return fit_rates(members, list(targets.values()), max_rate, bound).withColumn(
         "copies", (whole + (chance < F.col("rate") - whole).cast("long")).cast("int"))
