@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from versemill.llm.chat_format import chat_digests, format_chats, read_turns, trained_text
-from versemill.llm.neighbours import nearest_neighbours
+from versemill.llm.neighbours import FILES_READ, PIVOTS, nearest_neighbours
 from versemill.llm.url_lists import judge_captures
 
 
@@ -62,3 +64,20 @@ def test_neighbours_recall_and_odd_vectors(spark):
     copies = found[found.query_id == 100].sort_values("rank")
     assert copies.vec_id.tolist() == [0, 101, 102, 103, 104]
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_in_long_files_and_beside_a_dense_group(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(40_000, 24))  # about 300 in each inverted file
+    vectors[:5000] = vectors[0] + 0.05 * vectors[:5000]
+    pq.write_table(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    table = spark.read.parquet(str(tmp_path / "embeddings.parquet"))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for files_read, least in ((PIVOTS, 1.0), (FILES_READ, 0.9)):
+        found = nearest_neighbours(table, F.col("vec_id") % 500 == 0, files_read=files_read).toPandas()
+        hits = 0
+        for query, group in found.groupby("query_id"):
+            scores = unit @ unit[query]
+            scores[query] = -2
+            hits += (group.score >= np.sort(scores)[-5] - 1e-9).sum()
+        assert hits >= least * 5 * 80

@@ -1,9 +1,8 @@
-"""Approximate nearest neighbours with a permutation index.
+"""Approximate nearest neighbours with an inverted file per pivot.
 
-A vector is represented by the order in which a fixed set of pivots lies around it. It
-is posted in the inverted file of its nearest pivot. A query reads the files of the pivots nearest to
-it, ranks what it finds by the footrule distance between the two orders, and compares
-only the best ranked with its original vector.
+A vector is posted in the inverted file of its nearest pivot, out of a fixed set. A query reads the
+files of the pivots nearest to it and is compared with every vector in them, so a neighbour is
+missed only if its file isn't read.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from versemill.session import ship_package
 
 PIVOTS = 128
 FILES_READ = 80
-RERANKED_SHARE = 0.08
-RERANKED_LEAST = 40
 FILE_ROWS = 4096
 
 
@@ -42,41 +39,36 @@ def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
     return _unit(np.array([r["vector"] for r in rows], dtype=float)) if rows else np.zeros((0, 0))
 
 
-def _ordered(pivots: np.ndarray):
-    """Adds each vector's pivot order (the rank of every pivot, a byte each) and nearest pivot."""
+def _placed(pivots: np.ndarray, files_read: int):
+    """Adds each vector's nearest pivot and, for queries, the pivots whose files they read."""
 
-    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
             near = np.argsort(-(_unit(np.stack(batch["vector"]).astype(float)) @ pivots.T), axis=1, kind="stable")
-            ranks = np.empty_like(near)
-            np.put_along_axis(ranks, near, np.arange(near.shape[1])[None, :], axis=1)
-            yield batch.assign(pivot=near[:, 0], ranks=[r.tobytes() for r in ranks.astype(np.uint8)])
+            files = [n[:files_read] if asks else None for n, asks in zip(near, batch["asks"])]
+            yield batch.assign(pivot=near[:, 0], files=files)
 
-    return order
+    return place
 
 
-def _searched(k: int, share: float, least: int):
-    """Compares the queries of one part of an inverted file with its vectors."""
+def _searched(k: int):
+    """Compares the queries of one part of an inverted file with all its vectors."""
 
     def search(queries: pd.DataFrame, posted: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(posted):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        orders = np.frombuffer(b"".join(posted["ranks"]), np.uint8).reshape(len(posted), -1).astype(np.int16)
         vectors, ids = _unit(np.stack(posted["vector"]).astype(float)), posted["vec_id"].to_numpy()
-        depth = min(len(ids), max(least, int(np.ceil(share * len(ids)))))
+        asked = _unit(np.stack(queries["asked"]).astype(float))
         found = []
-        for query_id, vector, ranks in zip(queries["query_id"], queries["asked"], queries["order"]):
-            footrule = np.abs(orders - np.frombuffer(ranks, np.uint8).astype(np.int16)).sum(axis=1, dtype=np.int32)
-            footrule[ids == query_id] = np.iinfo(np.int32).max
-            # Everything that ties with the last rank is compared too.
-            near = np.flatnonzero(footrule <= np.partition(footrule, depth - 1)[depth - 1])
-            near = near[ids[near] != query_id]
-            score = vectors[near] @ _unit(np.asarray(vector, dtype=float)[None, :])[0]
-            best = np.lexsort((ids[near], -score))[:k]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(found)
+        for query_id, vector in zip(queries["query_id"].to_numpy(), asked):
+            score = np.where(ids == query_id, -np.inf, vectors @ vector)
+            last = max(0, len(ids) - k)
+            near = np.flatnonzero((score >= np.partition(score, last)[last]) & (ids != query_id))
+            best = near[np.lexsort((ids[near], -score[near]))[:k]]
+            found.append((np.full(len(best), query_id), ids[best], score[best]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return search
 
@@ -99,26 +91,20 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, id_c
     if not len(pivots):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = written(usable.mapInPandas(
-        _ordered(pivots), "vec_id long, vector array<double>, asks boolean, pivot int, ranks binary"), "vectors")
+        _placed(pivots, files_read), "vec_id long, vector array<double>, asks boolean, pivot int, files array<int>"), "vectors")
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     posted = rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
     parts = rows.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).cast("int").alias("parts"))
     posted = posted.join(F.broadcast(parts), "pivot").select(  # a row per pivot
-        "pivot", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), "vec_id", "vector", "ranks")
+        "pivot", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"), "vec_id", "vector")
 
-    def nearest_files(ranks: pd.Series) -> pd.Series:
-        orders = np.frombuffer(b"".join(ranks), np.uint8).reshape(len(ranks), -1)
-        return pd.Series(list(np.argsort(orders, axis=1)[:, :files_read].astype(np.int32)))
-
-    files = F.pandas_udf(nearest_files, "array<int>")
     queries = (
         rows.where("asks").select(
-            F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.col("ranks").alias("order"),
-            F.explode(files("ranks")).alias("file"))
+            F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), F.explode("files").alias("file"))
         .join(F.broadcast(parts.withColumnsRenamed({"pivot": "file", "parts": "of"})), "file")
-        .select("query_id", "asked", "order", "file", F.explode(F.sequence(F.lit(0), F.col("of") - 1)).alias("file_part"))
+        .select("query_id", "asked", "file", F.explode(F.sequence(F.lit(0), F.col("of") - 1)).alias("file_part"))
     )
     found = queries.groupBy("file", "file_part").cogroup(posted.groupBy("pivot", "part")).applyInPandas(
-        _searched(k, RERANKED_SHARE, RERANKED_LEAST), "query_id long, vec_id long, score double")
+        _searched(k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
