@@ -225,6 +225,19 @@ def test_strict_personal_data(spark):
     assert personal_data.personal_data(docs.limit(0)).count() == 0
 
 
+def test_personal_data_outside_the_strict_patterns(spark):
+    # All addresses and numbers are made up for the test.
+    texts = []
+    for i in range(300):
+        texts += [f"so +1 (269) 555-{1000 + i} or ann.{i}@mail.example.com", f"""token = "{135299847 + i}ac0e" """]
+    planted = [f"then 269-555-{1000 + i} or bob{i} [at] example.com it is" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts + planted)), "doc_id long, text string")
+    rows = personal_data.personal_data(docs).withColumn("n", F.size("spans")).join(docs, "doc_id").select(
+        "doc_id", "n", personal_data.redact(F.col("text"), F.col("spans")).alias("text")).collect()
+    assert {r.text for r in rows if r.doc_id >= len(texts)} == {"then [phone] or [email] it is"}
+    assert all(r.n == (0 if r.doc_id % 2 else 2) for r in rows if r.doc_id < len(texts))
+
+
 def test_redaction(spark):
     row = spark.createDataFrame([("mail a@b.cc now", [(5, 0, 11), (7, 0, 11)])], "t string, s array<struct<start:int,kind:int,end:int>>")
     assert row.select(personal_data.redact(F.col("t"), F.col("s"))).first()[0] == "mail [email] now"
