@@ -3,8 +3,10 @@
 import hashlib
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -160,6 +162,15 @@ def test_training_order_round_trip(spark, data_dir, tmp_path):
     assert empty.count() == 0
 
 
+def test_training_order_refuses_ids_beyond_16_bits(monkeypatch):
+    words = SimpleNamespace(encode=lambda text: np.array([int(text)], "<u4").tobytes())
+    monkeypatch.setattr(training_order, "word_tokens", lambda path: words)
+    batch = lambda text: iter([pd.DataFrame({"doc_id": [1], "text": [text]})])
+    assert [ids.tolist() for ids, _ in training_order._sequences(batch(b"65535"), "", 4)] == [[65535, 0]]
+    with pytest.raises(ValueError, match="65536"):
+        list(training_order._sequences(batch(b"65536"), "", 4))
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 100, 4097])
 def test_slots_are_a_permutation(total):
     assert sorted(training_order.slots(np.arange(total), total, 11).tolist()) == list(range(total))

@@ -62,7 +62,10 @@ def _sequences(batches: Iterator[pd.DataFrame], path: str, length: int) -> Itera
     words, kept, size, docs = word_tokens(path), [], 0, []
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-            ids = np.concatenate((np.frombuffer(words.encode(text), ID_TYPE).astype(STORED_TYPE), END))
+            ids = np.frombuffer(words.encode(text), ID_TYPE)
+            if len(ids) and ids.max() > np.iinfo(STORED_TYPE).max:
+                raise ValueError(f"token id {ids.max()} of document {doc_id} doesn't fit the records' 16 bits")
+            ids = np.concatenate((ids.astype(STORED_TYPE), END))
             while len(ids):
                 part, ids = ids[:length - size], ids[length - size:]
                 kept.append(part)
@@ -95,6 +98,7 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_col: str =
     Every document is followed by id 0, a null or empty text being that id alone; a sequence that ends a task's
     documents is padded with 0. Texts are tokenised once: the sequences are stored compressed, which also
     fixes their numbers, and travel so to their shards. An empty table writes no shard and gives no rows.
+    A token id over 65,535 fails the job.
     """
     spark = docs.sparkSession
     ship_package(spark)
