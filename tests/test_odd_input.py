@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from versemill.functions.markup import flatten_text_nodes, html_to_text, parse_item
 from versemill.functions.pagemodel import index_spans, item_page, listing_page
 from versemill.operators.blocklist import approx_exclude_blocklisted
 from versemill.operators.corpus import exact_duplicate_lyrics, ordered_corpus
@@ -26,6 +27,15 @@ def test_deep_nesting_is_written_back():
     assert html.count("<p>") == html.count("</p>") == 5000 and html.endswith("</p></div>")
 
 
+@pytest.mark.parametrize("section", ["<![ foo>", "<![weird[x]]>", "<![if gte]>"])
+def test_malformed_sections_cost_nothing_but_themselves(spark, section):
+    pages = [(1, "<h1 class='title'>Good</h1>" + BODY.format("la")), (2, f"<h1 class='title'>{section}Bad</h1>" + BODY.format(section + "lo"))]
+    rows = spark.createDataFrame(pages, "id int, html string").orderBy("id").select(
+        parse_item("html").alias("item"), html_to_text("html").alias("text"), flatten_text_nodes("html").alias("nodes")).collect()
+    assert [(r.item.title, r.text) for r in rows] == [("Good", "Goodla"), ("Bad", "Badlo")]
+    assert rows[0].nodes == "Goodla" and rows[1].nodes.endswith("lo")
+
+
 def test_numbers_of_any_length():
     digits = "9" * 5000
     spans = index_spans(SPAN.format(f'<a href="/glossary/a">A</a> ({digits})') + SPAN.format('<a href="/glossary/b">B</a> (007)'))

@@ -42,14 +42,28 @@ def _collapse_blank(data: str) -> str:
     return data
 
 
+class _MarkupParser(HTMLParser):
+    """The standard parser, for markup of any kind: it never raises on what a page holds."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+
+    def parse_marked_section(self, i, report=1):
+        """A marked section of an unknown kind is a comment up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
+
 # --------------------------------------------------------------------------- text only
 
 
-class _TextCollector(HTMLParser):
+class _TextCollector(_MarkupParser):
     """Streams the page text: every text node outside scripts, styles and comments."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.parts: list[str] = []
         self._buf: list[str] = []
         self._hidden = False
@@ -106,11 +120,11 @@ def markup_text(fragment: str) -> str:
     return "".join(p.parts)
 
 
-class _NodeWalker(HTMLParser):
+class _NodeWalker(_MarkupParser):
     """Stripped string nodes (comments and script text included) and one LF per br."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.parts: list[str] = []
         self._buf: list[str] = []
 
@@ -191,9 +205,9 @@ class Text:
         self.parent = parent
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder(_MarkupParser):
     def __init__(self):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.root = Element("#document", [], None)
         self._stack = [self.root]
         self._buf: list[str] = []
