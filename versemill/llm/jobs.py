@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versemill.llm import exact_dedup, mixing, neighbours, packing, personal_data, simhash, toxicity
+from versemill.llm import exact_dedup, lexical_search, mixing, neighbours, packing, page_text, personal_data, simhash, toxicity, whitening
 from versemill.llm import training_order as shards
 from versemill.llm.tables import documents
 from versemill.sources.tables import read_table
@@ -66,3 +66,19 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents' tokens in a shuffled order and tells where each sequence went."""
     return shards.shuffled_shards(documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without what its site repeats."""
+    pages = page_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item, to review what training text may give away."""
+    return lexical_search.search(documents(spark, folder), read_table(spark, folder, "benchmark"))
