@@ -178,6 +178,17 @@ def parse_listing(html: Column | str, profile: SiteProfile | Column = DEFAULT_PR
     return _parse(pagemodel.listing_page, LISTING_TYPE, html, profile)
 
 
+def page_type(profile: SiteProfile = DEFAULT_PROFILE) -> T.StructType:
+    return T.StructType([T.StructField("spans", SPAN_TYPE), T.StructField("listing", LISTING_TYPE),
+                         T.StructField("item", item_struct_type(profile))])
+
+
+def parse_page(html: Column | str, is_index: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """Struct of (spans, listing, item), for pages whose use isn't known yet; spans is NULL unless ``is_index``."""
+    return F.udf(lambda v, index: None if v is None else pagemodel.whole_page(v, index, profile), page_type(profile),
+                 useArrow=True)(_c(html), is_index)
+
+
 def _named_values(html: str, profile: SiteProfile) -> dict:
     item = pagemodel.item_page(html, profile)
     fields = [{"name": name, "value": item[name]} for name in profile.field_columns]

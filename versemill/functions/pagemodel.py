@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from versemill.functions.htmltree import (
+    Element,
     Text,
     find_all,
     find_first,
@@ -32,13 +33,17 @@ def _whole_number(digits: str, most: int) -> int | None:
     return -int(digits or 0) if sign else int(digits or 0)
 
 
-def index_spans(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> list[dict]:
+def _tree(page: str | Element) -> Element:
+    return parse(page) if isinstance(page, str) else page
+
+
+def index_spans(page: str | Element, profile: SiteProfile = DEFAULT_PROFILE) -> list[dict]:
     """One entry per category span of a glossary index, readable or not.
 
     reason is None for a readable span, else 'span_no_anchor' or 'span_bad_count'.
     """
     out = []
-    root = parse(html)
+    root = _tree(page)
     for pos, span in enumerate(find_all(root, profile.index_span_tag, profile.index_span_class)):
         row = {"cat_pos": pos, "reason": None, "category": None, "href": None, "n_items": None}
         anchor = next((a for a in find_all(span, "a") if a.get("href") is not None), None)
@@ -61,9 +66,9 @@ def index_spans(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> list[dict]
     return out
 
 
-def listing_page(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
+def listing_page(page: str | Element, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     """Pager number, item anchors of the first table body, and pager hrefs."""
-    root = parse(html)
+    root = _tree(page)
     last_page = 0
     pager_last = find_first(root, profile.pager_last_tag, profile.pager_last_class)
     if pager_last is not None:
@@ -84,9 +89,9 @@ def listing_page(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     return {"last_page": last_page, "anchors": anchors, "pager_hrefs": pager_hrefs}
 
 
-def item_page(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
+def item_page(page: str | Element, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     """Title, metadata fields and the re-serialised lyrics body of an item page."""
-    root = parse(html)
+    root = _tree(page)
     out: dict = {}
     h1 = find_first(root, profile.title_tag, profile.title_class)
     out["title"] = strip_ws(text_of(h1)) if h1 is not None else None
@@ -99,3 +104,9 @@ def item_page(html: str, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
     out["body_html"] = outer_html(body) if body is not None else None
     return out
 
+
+def whole_page(html: str, is_index: bool, profile: SiteProfile = DEFAULT_PROFILE) -> dict:
+    """What a page yields as an index (if it is one), as a listing and as an item, from one parse."""
+    root = parse(html)
+    return {"spans": index_spans(root, profile) if is_index else None, "listing": listing_page(root, profile),
+            "item": item_page(root, profile)}

@@ -41,25 +41,38 @@ def extract_categories(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     return readable_categories(parsed_spans(pages, profile))
 
 
-def pages_of_categories(pages: DataFrame, categories: DataFrame, kind: Column) -> DataFrame:
-    """The pages whose URL, up to its query, is that of a category link.
-
-    Nearly all lie below the index path. Links that lead elsewhere are looked for apart, among the
-    item pages, so that without such links no item page is read.
-    """
-    below = page_kind("_listing") == "listing"
+def listing_links(categories: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> tuple[DataFrame, DataFrame]:
+    """The categories' listing URLs without their query: those below the index path, which are nearly all, and the others."""
     links = categories.select(F.substring_index("link", "?", 1).alias("_listing")).distinct()
-    listed = F.substring_index("url", "?", 1) == F.col("_listing")
-    return pages.filter(kind == "listing").join(links.filter(below), listed, "left_semi").unionByName(
-        pages.filter(kind == "item").join(links.filter(~below), listed, "left_semi"))
+    below = page_kind("_listing", profile) == "listing"
+    return links.filter(below), links.filter(~below)
 
 
-def pages_at(pages: DataFrame, categories: DataFrame) -> DataFrame:
-    """As ``pages_of_categories``, for sites whose listings may lie anywhere."""
-    links = categories.select(F.substring_index("link", "?", 1).alias("_listing")).distinct()
+def at_links(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """The pages whose URL, up to its query, is one of ``listing_links``."""
     return pages.join(links, F.substring_index("url", "?", 1) == F.col("_listing"), "left_semi")
 
 
+def pages_at(pages: DataFrame, categories: DataFrame) -> DataFrame:
+    """The pages of the categories' listings, for sites whose listings may lie anywhere."""
+    return at_links(pages, categories.select(F.substring_index("link", "?", 1).alias("_listing")).distinct())
+
+
+def parsed_navigation(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Current index and listing pages, each parsed once: (url, site, batch_id, kind, spans, listing).
+
+    They are few beside the item pages, so they are dealt out anew for the parse.
+    """
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = latest_pages(pages, ("index", "listing"), profile).repartition(partitions, "url")
+    kind = page_kind("url", profile)
+    return found.select(
+        "url", site_of("url").alias("site"), "batch_id", kind.alias("kind"),
+        parse_index(F.when(kind == "index", F.col("html")), profile).alias("spans"),
+        parse_listing(F.when(kind == "listing", F.col("html")), profile).alias("listing"),
+    )
+
+
 def listings_of(listing_pages: DataFrame, profile: SiteProfile | Column = DEFAULT_PROFILE) -> DataFrame:
     """The given listing pages, parsed once: (url, site, batch_id, last_page, anchors, pager_hrefs).
 
@@ -73,13 +86,9 @@ def listings_of(listing_pages: DataFrame, profile: SiteProfile | Column = DEFAUL
     ).select("url", "site", "batch_id", "p.last_page", "p.anchors", "p.pager_hrefs")
 
 
-def parsed_listings(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
-                    categories: DataFrame | None = None) -> DataFrame:
-    """``listings_of`` the categories' current pages, or of all pages below the index path."""
-    if categories is None:
-        return listings_of(latest_pages(pages, ("listing",), profile), profile)
-    fetched = pages_of_categories(pages, categories, page_kind("url", profile))
-    return listings_of(latest_pages(fetched, profile=profile), profile)
+def parsed_listings(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """``listings_of`` all current pages below the index path."""
+    return listings_of(latest_pages(pages, ("listing",), profile), profile)
 
 
 def extract_last_page(listings: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

@@ -43,32 +43,29 @@ def latest_pages(pages: DataFrame, kinds: tuple[str, ...] | None = None,
                  profile: SiteProfile = DEFAULT_PROFILE, with_html: bool = True) -> DataFrame:
     """The chosen usable response of every URL, with batch_id kept for link positions.
 
-    A grouped max over struct(usable, fetched_at, page_id, ...) picks the
-    latest usable fetch (ties: greatest page_id) with partial aggregation, so
-    many refetches of one URL are folded before the shuffle. ``kinds``
-    restricts to index, listing or item URLs first; all fetches of one URL
-    share its kind, so the choice per URL is unchanged. Without ``with_html``
-    the bodies never enter the shuffle (html is NULL in the output).
+    A grouped max over the narrow columns (usable, fetched_at, page_id, ...) picks the latest usable
+    fetch (ties: greatest page_id) with partial aggregation, so many refetches of one URL are folded before
+    the shuffle. The bodies of the chosen fetches are looked up afterwards by a hash join, so
+    no body is ever sorted. ``kinds`` restricts to index, listing or item URLs first; all fetches of one URL
+    share its kind, so the choice per URL is unchanged. Without ``with_html`` no body is fetched (html is NULL).
     """
     src = pages.select("page_id", "url", "batch_id", "fetched_at", "status", "html")
     if kinds is not None:
         src = src.filter(page_kind("url", profile).isin(list(kinds)))
-    body = F.col("html") if with_html else F.lit(None).cast("string")
-    best = F.max(
-        F.struct(
-            is_usable(src).alias("usable"),
-            F.col("fetched_at"),
-            F.col("page_id"),
-            F.col("batch_id"),
-            body.alias("html"),
-        )
-    )
-    return (
-        src.groupBy("url")
+    best = F.max(F.struct("usable", "fetched_at", "page_id", "batch_id"))
+    chosen = (
+        src.select("url", is_usable(src).alias("usable"), "fetched_at", "page_id", "batch_id")
+        .groupBy("url")
         .agg(best.alias("_best"), F.count(F.lit(1)).alias("n_fetches"))
         .filter(F.col("_best.usable"))
-        .select("url", "_best.page_id", "_best.batch_id", "_best.fetched_at", "_best.html", "n_fetches")
+        .select("url", "_best.page_id", "_best.batch_id", "_best.fetched_at", "n_fetches")
     )
+    if with_html:
+        bodies = src.filter(is_usable(src)).select("url", "page_id", "html")
+        chosen = bodies.join(chosen.hint("shuffle_hash"), ["url", "page_id"])
+    else:
+        chosen = chosen.withColumn("html", F.lit(None).cast("string"))
+    return chosen.select("url", "page_id", "batch_id", "fetched_at", "html", "n_fetches")
 
 
 def latest_fetch_per_url(pages: DataFrame) -> DataFrame:
@@ -132,9 +129,10 @@ def fetch_status_summary(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFIL
     )
 
 
-def fetch_counts(pages: DataFrame) -> DataFrame:
-    """(url, n_rows): every fetch of a URL, usable or not."""
-    return pages.groupBy("url").agg(F.count(F.lit(1)).alias("n_rows"))
+def fetched_urls(pages: DataFrame) -> DataFrame:
+    """(url, usable, n_fetches): whether any fetch of the URL is usable, and how many there were."""
+    return pages.select("url", is_usable(pages).alias("usable")).groupBy("url").agg(
+        F.max("usable").alias("usable"), F.count(F.lit(1)).alias("n_fetches"))
 
 
 def _c(col: Column | str) -> Column:

@@ -26,6 +26,7 @@ from versemill.operators import review
 from versemill.operators.near_duplicates import near_duplicate_lyrics
 from versemill.operators.reachability import listing_reachability as _reachability
 from versemill.operators.scoring import blog_post_scores
+from versemill.plans.crawl import read_crawl
 from versemill.plans.sync import run_sync
 from versemill.profile import DEFAULT_PROFILE
 from versemill.session import new_run_dir, ship_package, spread, written
@@ -80,8 +81,9 @@ def _current(pages):
 
 def _current_listings(pages):
     """Current categories, the URLs of their listing pages, and those pages parsed."""
-    current = written(_current(pages), "categories")
-    listings = written(ex.parsed_listings(pages, categories=current), "listings")
+    crawl = read_crawl(pages)
+    current = cat.latest_categories(ex.readable_categories(crawl.spans))
+    listings = crawl.listings(current)
     return current, ex.expand_listing_pages(current, listings.select("url", "last_page")), listings
 
 
@@ -129,9 +131,8 @@ def listing_count_check(spark, folder):
 
 def listing_reachability(spark, folder):
     t = _tables(spark, folder)
-    pages = t("crawl_pages")
-    current = written(_current(pages), "categories")
-    return _reachability(current, ex.parsed_listings(pages, categories=current))
+    current, _, listings = _current_listings(t("crawl_pages"))
+    return _reachability(current, listings)
 
 
 # --------------------------------------------------------------------------- categories
@@ -198,7 +199,7 @@ def pending_urls(spark, folder):
     pages = t("crawl_pages")
     urls, fresh = _full_visit(pages, t("archive_records"))
     wanted = lk.wanted_urls(urls, fresh)
-    pending = lk.pending_urls(wanted, pg.latest_pages(pages, with_html=False), pages)
+    pending = lk.pending_urls(wanted, pg.fetched_urls(pages))
     pending = pending.checkpoint(eager=True)
     pending.write.parquet(f"{new_run_dir(spark, 'pending')}/pending")
     return pending

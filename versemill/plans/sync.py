@@ -10,8 +10,8 @@ The plan, per site:
 5. append the records, write pending URLs and rejects, and save the snapshot
    last, keeping a category's old entry while it still has pending URLs.
 
-The current pages and the small tables derived from them are written as they
-are found, so no step repeats another's parsing. Records are materialised before they
+Parsed pages and the small tables derived from them are written as they are found, so no step
+repeats another's parsing, and only new links' item pages are read. Records are materialised before they
 are appended, since the same plan reads the archive it appends to, and the
 snapshot is written after the records, so a crash in between only makes the
 next run redo the same categories; that run skips the links already stored.
@@ -25,20 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from versemill.operators.categories import categories_to_visit, latest_categories, stored_snapshot
-from versemill.operators.extract import (
-    expand_listing_pages,
-    extract_item_links,
-    extract_rejects,
-    listings_of,
-    pages_of_categories,
-    readable_categories,
-    spans_of,
-    with_item_fields,
-)
+from versemill.operators.extract import expand_listing_pages, extract_item_links, extract_rejects, readable_categories
 from versemill.operators.links import new_links, pending_urls, wanted_urls
-from versemill.operators.pages import latest_pages, page_kind
+from versemill.plans.crawl import Crawl, read_crawl
 from versemill.profile import DEFAULT_PROFILE, SiteProfile
-from versemill.session import spread, written
+from versemill.session import written
 from versemill.sources.storage import SyncStore
 from versemill.sources.tables import ARCHIVE_COLUMNS
 
@@ -55,36 +46,22 @@ class SyncPlan:
     pending: DataFrame
     rejects: DataFrame
     stored: DataFrame
+    batches: DataFrame
 
 
-def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
-              profile: SiteProfile = DEFAULT_PROFILE, full: bool = False,
-              fetch_counts: DataFrame | None = None) -> SyncPlan:
-    """What a sync does. ``fetch_counts`` (url, n_rows) replaces counting ``pages``
-    when ``pages`` holds only each URL's current page.
-
-    The bodies of the crawl are read once: each URL's current page is written by page kind, and
-    every later step reads only its kind.
-    """
-    kind = F.col("kind")
-    chosen = latest_pages(pages, profile=profile).withColumn("kind", page_kind("url", profile))
-    chosen = spread(written(chosen, "pages", "kind"))
-    spans = written(spans_of(chosen.filter(kind == "index"), profile), "spans")
-    rows = readable_categories(spans)
-    current = latest_categories(rows)
+def plan_sync(crawl: DataFrame | Crawl, archive: DataFrame, snapshots: DataFrame,
+              profile: SiteProfile = DEFAULT_PROFILE, full: bool = False) -> SyncPlan:
+    """What a sync does with a table of fetches, or with a crawl read already."""
+    if isinstance(crawl, DataFrame):
+        crawl = read_crawl(crawl, profile)
+    rows = readable_categories(crawl.spans)
     stored_rows = stored_snapshot(snapshots)
-    stored = latest_categories(stored_rows)
-    visit = written(categories_to_visit(current, stored, full=full), "visit")
+    visit = written(categories_to_visit(latest_categories(rows), latest_categories(stored_rows), full=full), "visit")
 
-    listings = written(listings_of(pages_of_categories(chosen, visit, kind), profile), "listings")
+    listings = written(crawl.listings(visit), "listings")
     listing_urls = expand_listing_pages(visit, listings.select("url", "last_page"), profile.page_param)
-    links = extract_item_links(listing_urls, listings)
-    fresh = written(new_links(links, archive), "links")
-
-    items = chosen.select(F.col("url").alias("_url"), "html")
-    matched = fresh.join(items, fresh["link"] == items["_url"])
-    parsed = with_item_fields(matched, profile=profile)
-    records = parsed.select(
+    fresh = written(new_links(extract_item_links(listing_urls, listings), archive), "links")
+    records = fresh.join(crawl.items(fresh), "link").select(
         "site",
         "category",
         "link",
@@ -93,15 +70,12 @@ def plan_sync(pages: DataFrame, archive: DataFrame, snapshots: DataFrame,
         *profile.field_columns,
         F.col("body_html").alias("lyrics"),
     )
+    pending = pending_urls(wanted_urls(listing_urls, fresh), crawl.fetched)
+    rejects = extract_rejects(crawl.spans, listing_urls, listings)
+    return SyncPlan(records, visit, rows, listing_urls, fresh, pending, rejects, stored_rows, crawl.batches)
 
-    wanted = wanted_urls(listing_urls, fresh)
-    pending = pending_urls(wanted, chosen.select("url"), pages, fetch_counts)
-    rejects = extract_rejects(spans, listing_urls, listings)
-    return SyncPlan(records, visit, rows, listing_urls, fresh, pending, rejects, stored_rows)
 
-
-def next_snapshot(plan: SyncPlan, pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
-                  pending: DataFrame | None = None) -> DataFrame:
+def next_snapshot(plan: SyncPlan, pending: DataFrame | None = None) -> DataFrame:
     """Snapshot rows to save for sites that visited something.
 
     A site's current index rows, except that a category with pending URLs
@@ -109,11 +83,7 @@ def next_snapshot(plan: SyncPlan, pages: DataFrame, profile: SiteProfile = DEFAU
     visits it again.
     """
     visited_sites = plan.visit.select("site").distinct()
-    batch = (
-        latest_pages(pages, ("index",), profile, with_html=False)
-        .groupBy(F.substring_index("url", "/", 3).alias("site"))
-        .agg(F.max("batch_id").alias("batch_id"))
-    )
+    batch = plan.batches.groupBy("site").agg(F.max("batch_id").alias("batch_id"))
     # A pending URL can be wanted by several categories; all of them wait.
     wanted = plan.listing_urls.select("url", "site", "category").unionByName(
         plan.new_links.select(F.col("link").alias("url"), "site", "category"))
@@ -159,7 +129,7 @@ def run_sync(store: SyncStore, pages: DataFrame, profile: SiteProfile = DEFAULT_
     store.write_side_table("pending", plan.pending)
     store.write_side_table("rejects", plan.rejects)
     pending = store.spark.read.parquet(store.pending_path)
-    snapshot = materialize(next_snapshot(plan, pages, profile, pending=pending))
+    snapshot = materialize(next_snapshot(plan, pending))
     store.append_records(records)
     store.save_snapshot(snapshot)
     return records
