@@ -131,13 +131,15 @@ def refresh_changed_records(archive: DataFrame, pages: DataFrame,
     """The compacted archive with re-fetched pages merged in, and a changed flag per record.
 
     A record with a current page takes that page's fields, body and batch_id
-    when any of them differs from what is stored; other records stay.
+    when any of them differs from what is stored; other records stay. Stored lyrics
+    'None' equal a page without a body element.
     """
     joined = _stored_with_current_page(archive, pages, profile, "left")
     pairs = [(c, f"new_{c}") for c in ("title", *profile.field_columns)] + [("lyrics", "new_body_html")]
     differs = F.lit(False)
     for old, new in pairs:
-        differs = differs | ~F.col(old).eqNullSafe(F.col(new))
+        stored = F.nullif(F.col(old), F.lit("None")) if old == "lyrics" else F.col(old)
+        differs = differs | ~stored.eqNullSafe(F.col(new))
     changed = F.col("_url").isNotNull() & differs
     merged = [F.when(changed, F.col(new)).otherwise(F.col(old)).alias(old) for old, new in pairs]
     seq = F.when(

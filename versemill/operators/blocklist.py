@@ -20,6 +20,30 @@ def exclude_blocklisted(records: DataFrame, blocklist: DataFrame,
     )
 
 
+def _meaning(link):
+    """What a hand-written line and a stored link have in common: no outer white space, lower case, https."""
+    return F.regexp_replace(lower_text(strip_ws(link)), r"\Ahttp://", "https://")
+
+
+def resolve_exclusions(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """(link, exact, lines) of every stored link that some line of a hand-written list means.
+
+    Upper case, outer white space and http for https don't matter; percent-encoding isn't decoded. ``link`` is
+    as stored, so the result serves as an exclusion list that misses nothing the lines mean.
+    ``lines`` are the different lines that mean it, as written; ``exact`` tells whether one equals it.
+    """
+    written = lines.select(F.col("link").alias("_line"), _meaning("link").alias("_meaning")).dropna().distinct()
+    stored = links.select("link", _meaning("link").alias("_meaning")).dropna().distinct()
+    found = stored.join(broadcast_if_small(written), "_meaning")
+    return found.groupBy("link").agg(
+        F.max(F.col("_line") == F.col("link")).alias("exact"), F.sort_array(F.collect_list("_line")).alias("lines"))
+
+
+def unresolved_lines(lines: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The different lines (link) that mean no stored link, for a person to correct."""
+    return lines.distinct().join(resolved.select(F.explode("lines").alias("link")), "link", "left_anti")
+
+
 # Bits per entry and hash count for a false-positive rate of about 0.3%.
 _BITS_PER_ENTRY = 12
 _HASHES = 8

@@ -10,6 +10,7 @@ from versemill.functions.text import code_point_length, content_hash, lower_text
 from versemill.operators.blocklist import exclude_blocklisted
 from versemill.operators.extract import item_pages, with_item_fields
 from versemill.profile import DEFAULT_PROFILE, SiteProfile
+from versemill.session import broadcast_if_small, ship_package
 from versemill.sources.tables import CORPUS_COLUMNS
 
 
@@ -33,6 +34,7 @@ def build_corpus(records: DataFrame, blocklist: DataFrame, profile: SiteProfile
 
     ``keep`` names archive columns to carry along (such as site or seq).
     """
+    ship_package(records.sparkSession)
     kept = exclude_blocklisted(records, blocklist)
     return kept.select(*corpus_columns(F.col("lyrics"), profile), *[F.col(c) for c in keep])
 
@@ -96,11 +98,12 @@ def ordered_corpus(records: DataFrame, blocklist: DataFrame,
     Sites in code-point order; in a site, categories by their smallest seq in the
     whole archive, blocked records included;
     in a category, rows by seq. Category minima come from a grouped
-    aggregate joined back, so a large category is never gathered in one task.
+    aggregate joined back; they are few, and broadcast when their measured size allows,
+    so a large category is never gathered in one task.
     """
     kept = exclude_blocklisted(records, blocklist)
     first_seq = records.groupBy("site", "category").agg(F.min("seq").alias("_cat_seq"))
-    keyed = kept.join(first_seq, ["site", "category"])
+    keyed = kept.join(broadcast_if_small(first_seq), ["site", "category"])
     order = [F.col("site"), F.col("_cat_seq"), F.col("category"), F.col("seq"), F.col("link")]
     positioned = with_global_position(keyed, order)
     return positioned.select(*corpus_columns(F.col("lyrics"), profile), "pos")

@@ -246,6 +246,18 @@ def read_blocklist(spark, folder):
     return tb.read_blocklist(spark, f"{folder.rstrip('/')}/blocked_links.parquet")
 
 
+def resolve_exclusion_file(spark, path: str, links: DataFrame):
+    """The stored links that the lines of an exclusion text file mean.
+
+    Written as a table that exports can use as their exclusion list, beside a table of the lines that mean no stored link.
+    """
+    out, lines = new_run_dir(spark, "exclusions"), tb.read_blocklist(spark, path)
+    bl.resolve_exclusions(lines, links).write.parquet(f"{out}/exclusions.parquet")
+    resolved = spark.read.parquet(f"{out}/exclusions.parquet")
+    bl.unresolved_lines(lines, resolved).write.parquet(f"{out}/unresolved.parquet")
+    return resolved
+
+
 def exclude_blocklisted(spark, folder):
     t = _tables(spark, folder)
     return bl.exclude_blocklisted(t("archive_records"), t("blocked_links"))
@@ -500,26 +512,9 @@ def new_chars_by_batch(spark, folder):
 
 # --------------------------------------------------------------------------- custom profile
 
-# A profile as a user would supply it (for example from a JSON file): the
-# site family's selectors and fields, the reviewed character map additions,
-# and an extra marker rule for song introductions.
-CUSTOM_PROFILE = {
-    "index_path": "/glossary",
-    "index_span_class": "views-summary views-summary-unformatted",
-    "pager_last_class": "pager-last last",
-    "title_tag": "h1",
-    "title_class": "title",
-    "body_class": "field field-name-body field-type-text-with-summary field-label-hidden",
-    "fields": [
-        ["tekst", "auteur", "text"],
-        ["muziek", "componist", "text"],
-        ["zang", "artiest", "text"],
-        ["album", "album", "text"],
-        ["plaats", "plaats", "list-text"],
-    ],
-    "extra_chars": REVIEWED_ADDITIONS,
-    "extra_markers": [["intro(?: ?:)?", "Intro"]],
-}
+# A profile as a user would supply it (for example from a JSON file), giving only what differs from the default:
+# the reviewed character map additions and an extra marker rule for song introductions.
+CUSTOM_PROFILE = {"extra_chars": REVIEWED_ADDITIONS, "extra_markers": [["intro(?: ?:)?", "Intro"]]}
 
 
 def extract_with_site_profile(spark, folder, profile_spec: dict | None = None):
