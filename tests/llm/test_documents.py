@@ -198,6 +198,17 @@ def test_mixture_meets_its_targets(spark, data_dir):
     assert mixing.mix(docs.limit(0), domains, {"1": 1, "0": 1}).count() == 0
 
 
+def test_mixture_goes_on_until_targets_are_met(spark):
+    # Two of the domains are hardly told apart, which takes more steps than are replayed at once.
+    posteriors = [[1.0, 0.0, 0.0]] * 100 + [[0.0, 0.6, 0.4], [0.0, 0.4, 0.6]] * 150
+    members = spark.createDataFrame([(i, 100, p) for i, p in enumerate(posteriors)], "doc_id long, tokens long, posterior array<double>")
+    found = mixing.fit_rates(members.coalesce(1), [0.5, 0.26, 0.24]).toPandas()
+    expected = (found.rate * found.tokens).to_numpy() @ np.stack(found.posterior)
+    assert np.allclose(expected / expected.sum(), [0.5, 0.26, 0.24], atol=0.001) and found.off_target.max() <= mixing.TOLERANCE
+    # A target beyond reach: the steps end where the rates no longer move, and the distance is told.
+    assert mixing.fit_rates(members.where("doc_id >= 100").coalesce(1), [0, 0.9, 0.1]).first().off_target > 0.1
+
+
 def test_scarce_poor_text_costs_no_good_text(spark, data_dir, tmp_path):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     poor = labels.where("quality = 0").select("doc_id").orderBy("doc_id")
@@ -260,3 +271,33 @@ def test_missing_ids_leave_the_others_exact(spark):
     found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in found} == {
         (None, large, 3, False), (large, large, 3, True), (large + 2, large, 3, False), (None, None, 1, True)}
+
+
+def test_no_operator_rounds_ids_beside_a_missing_one(spark, data_dir, tmp_path):
+    ids = [None, 2 ** 60 + 1, 2 ** 60 + 2]
+    docs = spark.createDataFrame([(i, f"text of {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    labels = spark.read.parquet(f"{data_dir}/sf0.001/labels.parquet")
+    found = [
+        packing.packed_sequences(docs), mixing.mix(docs, labels.select("doc_id", F.lit("a").alias("domain")), {"a": 1, "b": 1}),
+        toxicity.fit_toxicity(docs, labels).score(docs),
+        training_order.write_training_order(docs, str(tmp_path / "shards")).select(F.explode("doc_ids").alias("doc_id")),
+    ]
+    for rows in found:
+        assert sorted((r.doc_id for r in rows.select("doc_id").distinct().collect()), key=str) == sorted(ids, key=str)
+
+
+def test_near_duplicates_reach_over_links_and_not_over_ids(spark):
+    rng = np.random.default_rng(8)
+    words = [f"w{i}" for i in rng.integers(0, 10_000, 900)]
+    chain = [" ".join(words)]
+    for step in range(6):  # each differs a little from the one before
+        words[100 * step] = f"new{step}"
+        chain.append(" ".join(words))
+    rows = [(10 + i, t) for i, t in enumerate(chain)] + [(3, BASE), (12, BASE), (40, chain[0])]  # id 12 stands for two texts
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    prints = {(i, _simhash(t)) for i, t in rows}
+    classes = {p: {q for _, q in prints if (p ^ q).bit_count() <= 3} for _, p in prints}
+    for _ in prints:
+        classes = {p: set().union(*(classes[q] for q in near)) for p, near in classes.items()}
+    want = sorted((i, f"{p:016x}", min(j for j, q in prints if q in classes[p])) for i, p in ((i, _simhash(t)) for i, t in rows))
+    assert sorted(map(tuple, found)) == want

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from versemill.llm.chat_format import chat_digests, format_chats, read_turns, trained_text
-from versemill.llm.neighbours import FILES_READ, PIVOTS, nearest_neighbours
+from versemill.llm.neighbours import nearest_neighbours
 from versemill.llm.url_lists import judge_captures
 
 
@@ -73,11 +73,32 @@ def test_neighbours_in_long_files_and_beside_a_dense_group(spark, tmp_path):
     pq.write_table(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
     table = spark.read.parquet(str(tmp_path / "embeddings.parquet"))
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    for files_read, least in ((PIVOTS, 1.0), (FILES_READ, 0.9)):
-        found = nearest_neighbours(table, F.col("vec_id") % 500 == 0, files_read=files_read).toPandas()
+    for shares, least in (({"files_read": 1, "compared": 1}, 1.0), ({}, 0.9)):
+        found = nearest_neighbours(table, F.col("vec_id") % 500 == 0, **shares).toPandas()
         hits = 0
         for query, group in found.groupby("query_id"):
             scores = unit @ unit[query]
             scores[query] = -2
             hits += (group.score >= np.sort(scores)[-5] - 1e-9).sum()
         assert hits >= least * 5 * 80
+
+
+def test_every_capture_is_judged_by_its_own_time(spark):
+    rng = np.random.default_rng(6)
+    day = lambda n: datetime(2024, 1, 1 + int(n))
+    urls = [f"https://{sub}site{n}.example/{path}" for sub in ("", "www.") for n in range(4) for path in ("", "a", "a/b?x=1")]
+    keys = [("domain", "site1.example"), ("domain", "www.site2.example"), ("domain", "example"), ("path", "site3.example/a"), ("url", urls[2])]
+    captures = [(int(rng.integers(5)), str(rng.choice(urls)), day(rng.integers(25))) for _ in range(300)]
+    entries = [(*keys[rng.integers(len(keys))], day(rng.integers(25)), bool(rng.random() < 0.5)) for _ in range(40)]
+
+    def applies(kind, value, url, at):
+        dated = sorted((t, listed) for k, v, t, listed in entries if (k, v) == (kind, value) and t <= at)
+        host, _, path = url.removeprefix("https://").partition("?")[0].partition("/")
+        covered = {"domain": f".{host}".endswith(f".{value}"), "path": f"{host}/{path}/".startswith(f"{value}/"), "url": url == value}
+        return bool(dated) and dated[-1][1] and covered[kind]
+
+    found = judge_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+                           spark.createDataFrame(entries, "kind string, value string, at timestamp, listed boolean"))
+    want = sorted((i, url, at, sum(applies(*key, url, at) for key in keys)) for i, url, at in captures)
+    assert sorted((r.page_id, r.url, r.fetched_at, r.entries) for r in found.collect()) == want
+    assert all(r.allowed == (r.entries == 0) for r in found.collect())

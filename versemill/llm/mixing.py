@@ -18,11 +18,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versemill.llm.tables import text_bytes, written
+from versemill.llm.tables import known_id, real_id, text_bytes, written
 from versemill.session import ship_package
 
 MAX_TRAINING_DOCS = 20_000
-MAX_STEPS = 40
+STEPS_REPLAYED = 20
 TOLERANCE = 1e-3
 # Byte classes whose shares describe a text: capitals, small letters, digits, each group of marks.
 _CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b".,;:", b"!?",
@@ -57,7 +57,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     """
     ship_package(docs.sparkSession)
     rows = written(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
+        docs.select(known_id(F.col(id_col)).alias("doc_id"), text_bytes(text_col).alias("text"))
         .mapInPandas(_described, "doc_id long, tokens long, features array<double>"), "text-style")
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     known = labelled.where(F.col("domain").isin(domains)).groupBy(F.col(id_col).alias("doc_id")).agg(
@@ -76,67 +76,74 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return scored.select("doc_id", "tokens", F.concat(vector_to_array("probability"), missing).alias("posterior"))
 
 
-def _rates(posterior: np.ndarray, steps: np.ndarray, max_rate: float) -> np.ndarray:
-    """Rates after some projected gradient steps; every document starts at rate 1."""
-    rate = np.ones(len(posterior))
+def _rates(rate: np.ndarray, posterior: np.ndarray, steps: np.ndarray, max_rate: float) -> np.ndarray:
+    """Rates after some more projected gradient steps."""
     for step in steps:
         rate = np.clip(rate - posterior @ step, 0.0, max_rate)
     return rate
 
 
+def _stepped(members: DataFrame, steps: list[np.ndarray], max_rate: float) -> DataFrame:
+    """The members with their rates after ``steps``."""
+    history = np.array(steps)
+
+    def rated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(rate=_rates(batch["rate"].to_numpy(), np.stack(batch["posterior"]), history, max_rate))
+
+    return members.mapInPandas(rated, members.schema) if steps else members
+
+
 def fit_rates(members: DataFrame, targets: list[float], max_rate: float = 1.0, at_least: int | None = None) -> DataFrame:
-    """Adds ``rate`` to (doc_id, tokens, posterior) rows.
+    """Adds ``rate`` and ``off_target`` to rows with tokens and a posterior.
 
     ``targets`` are the domains' shares. Their total is as large as ``max_rate``
     copies of the scarcest domain allow. The target of domain ``at_least`` is a lower bound:
     where the documents meet it as they are, all keep rate 1. Residuals are weighted by domain size, which
-    makes a step of length one safe. Steps end once no domain is further than
-    ``TOLERANCE`` of the total from its target, or the rates stop moving.
+    makes a step of length one safe. Steps go on until no domain is further than ``TOLERANCE`` of the
+    total from its target, or the rates stop moving, however many that takes; every
+    ``STEPS_REPLAYED`` steps the rates so far are written. ``off_target`` is the distance that remains, as a share of the total.
     """
     wanted = np.array(targets, dtype=float) / sum(targets)
-    steps: list[np.ndarray] = []
-
-    def totals() -> np.ndarray:
-        history = np.array(steps).reshape(-1, len(wanted))
+    members = members.withColumn("rate", F.lit(1.0))
 
+    def totals(steps: list[np.ndarray]) -> np.ndarray:
         def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros(len(wanted))
             for batch in batches:
-                posterior = np.stack(batch["posterior"]) if len(batch) else np.zeros((0, len(wanted)))
-                total += (_rates(posterior, history, max_rate) * batch["tokens"].to_numpy()) @ posterior
+                if len(batch):
+                    posterior = np.stack(batch["posterior"])
+                    rate = _rates(batch["rate"].to_numpy(), posterior, np.array(steps), max_rate)
+                    total += (rate * batch["tokens"].to_numpy()) @ posterior
             yield pd.DataFrame({"domain": range(len(wanted)), "tokens": total})
 
-        rows = members.select("tokens", "posterior").mapInPandas(summed, "domain int, tokens double")
+        rows = members.select("tokens", "posterior", "rate").mapInPandas(summed, "domain int, tokens double")
         found = dict(rows.groupBy("domain").agg(F.sum("tokens")).collect())
         return np.array([found.get(i, 0.0) for i in range(len(wanted))])
 
-    natural = now = totals()
+    natural = now = totals([])
     reachable = (wanted > 0) & (natural > 0)
     budget = (natural[reachable] * max_rate / wanted[reachable]).min() if reachable.any() else 0.0
     if at_least is not None and natural[at_least] >= wanted[at_least] * natural.sum():
         budget = 0.0  # nothing to thin out
-    while len(steps) < MAX_STEPS:
-        away = now - wanted * budget
-        if budget == 0 or np.abs(away).max() <= TOLERANCE * budget:
-            break
+    steps: list[np.ndarray] = []
+    away = now - wanted * budget
+    while budget and np.abs(away).max() > TOLERANCE * budget:
+        if len(steps) == STEPS_REPLAYED:
+            members, steps = written(_stepped(members, steps, max_rate), "rates"), []
         steps.append(away / np.maximum(natural, 1e-9))
-        before, now = now, totals()
-        if np.abs(now - before).max() <= 0.1 * TOLERANCE * budget:
+        before, now = now, totals(steps)
+        away = now - wanted * budget
+        if np.abs(now - before).max() <= 1e-3 * TOLERANCE * budget:
             break
-    history = np.array(steps).reshape(-1, len(wanted))
-
-    def rated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield batch.assign(rate=_rates(np.stack(batch["posterior"]), history, max_rate))
-
-    return members.select("doc_id", "tokens", "posterior").mapInPandas(
-        rated, "doc_id long, tokens long, posterior array<double>, rate double")
+    off = float(np.abs(away).max() / budget) if budget else 0.0
+    return _stepped(members, steps, max_rate).withColumn("off_target", F.lit(off))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
         text_col: str = "text", max_rate: float = 1.0, seed: int = 0, at_least: str | None = None) -> DataFrame:
-    """One row per document: doc_id, tokens, posterior (in the order of ``targets``), rate and copies.
+    """One row per document: doc_id, tokens, posterior (in the order of ``targets``), rate, off_target and copies.
 
     ``copies`` is the rate rounded up or down by a hash of the id, so its mean is the
     rate and reruns agree. With ``max_rate`` 1 documents are kept or dropped, never
@@ -149,4 +156,4 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col:
     whole = F.floor("rate")
     bound = None if at_least is None else list(targets).index(at_least)
     return fit_rates(members, list(targets.values()), max_rate, bound).withColumn(
-        "copies", (whole + (chance < F.col("rate") - whole).cast("long")).cast("int"))
+        "copies", (whole + (chance < F.col("rate") - whole).cast("long")).cast("int")).withColumn("doc_id", real_id(F.col("doc_id")))

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from versemill.llm.tables import text_bytes, written
+from versemill.llm.tables import known_id, real_id, text_bytes, written
 from versemill.llm.tokens import ID_BYTES, vocabulary_path, word_tokens
 from versemill.session import ship_package
 
@@ -37,7 +37,7 @@ def pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Token pieces of every document, each followed by the end id, cut only beyond ``capacity``.
 
     ``task`` and ``nth`` number the pieces of equal length within the task that
-    made them; they are stable only once the result is written.
+    made them; they are stable only once the result is written. ``doc_id`` is a ``known_id``.
     """
     ship_package(docs.sparkSession)
     path = vocabulary_path(vocabulary)
@@ -56,7 +56,7 @@ def pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     seen[length] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text")).mapInPandas(
+    return docs.select(known_id(F.col(id_col)).alias("doc_id"), text_bytes(text_col).alias("text")).mapInPandas(
         cut, _PIECE)
 
 
@@ -216,4 +216,5 @@ def packed_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Repeated rows are packed each on their own; an empty table gives no rows; other columns
     are ignored.
     """
-    return pack(written(pieces(docs, id_col, text_col, capacity, vocabulary), "pieces"), capacity)
+    packed = pack(written(pieces(docs, id_col, text_col, capacity, vocabulary), "pieces"), capacity)
+    return packed.withColumn("doc_id", real_id(F.col("doc_id")))

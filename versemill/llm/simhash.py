@@ -177,15 +177,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     links = close_fingerprints(first.select("fp"), max_bits)
-    edges = (
-        links.join(first.select(F.col("fp").alias("a"), F.col("first_id").alias("u")), "a")
-        .join(first.select(F.col("fp").alias("b"), F.col("first_id").alias("v")), "b")
-        .select("u", "v")
-    )
-    joined = connected_components(edges)
-    classes = first.join(joined, F.col("first_id") == F.col("node"), "left").select(
-        "fp", F.coalesce("component", "first_id").alias("component_id")
-    )
+    # Fingerprints are linked, not ids: an id that stands for two texts doesn't join what is like either.
+    joined = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    placed = first.join(joined, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("component", "fp").alias("class"))
+    smallest = placed.groupBy("class").agg(F.min("first_id").alias("component_id"))
+    classes = placed.join(smallest, "class").select("fp", "component_id")
     return prints.join(classes, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

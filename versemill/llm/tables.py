@@ -25,6 +25,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Stands for a missing id where rows pass through pandas, which would turn a column with nulls into
+# floating-point numbers and so round large ids.
+_NO_ID = -(1 << 63)
+
+
+def known_id(column: Column) -> Column:
+    return F.coalesce(column.cast("long"), F.lit(_NO_ID))
+
+
+def real_id(column: Column) -> Column:
+    """The id that ``known_id`` was given."""
+    return F.nullif(column, F.lit(_NO_ID))
+
+
 def text_bytes(column: str) -> Column:
     """UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from versemill.llm.tables import written
+from versemill.llm.tables import known_id, real_id, written
 from versemill.session import ship_package
 
 MAX_TRAINING_DOCS = 20_000
@@ -150,9 +150,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """(doc_id, score): how likely each whole text is toxic, 0 to 1. Null counts as empty."""
         rows = _measured(docs.select(
-            F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+            known_id(F.col(id_col)).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
             F.lit(FOLDS).alias("fold")), self.lexicons)
-        return self._calibrated(rows).select("doc_id", "score")
+        return self._calibrated(rows).select(real_id(F.col("doc_id")).alias("doc_id"), "score")
 
     def _calibrated(self, rows: DataFrame) -> DataFrame:
         raw = _with_raw_score(self.trees, rows)

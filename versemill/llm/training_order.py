@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from versemill.llm.tables import text_bytes, written
+from versemill.llm.tables import known_id, real_id, text_bytes, written
 from versemill.llm.tokens import ID_TYPE, vocabulary_path, word_tokens
 from versemill.session import new_run_dir, ship_package
 
@@ -103,7 +103,7 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_col: str =
     spark = docs.sparkSession
     ship_package(spark)
     vocabulary = vocabulary_path(vocabulary)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_bytes(text_col).alias("text"))
+    texts = docs.select(known_id(F.col(id_col)).alias("doc_id"), text_bytes(text_col).alias("text"))
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, packer = TaskContext.get().partitionId(), ZstdCompressor()
@@ -130,12 +130,12 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_col: str =
     if total:
         shards = -(-total // shard_sequences)
         (
-            placed.select("slot", shard, "ids").repartition(shards, "shard")
+            placed.select("slot", shard, "ids").repartitionById(shards, F.col("shard"))  # one shard a task
             .select("slot", "shard", unpacked("ids").cast("string").alias("ids"))  # the same bytes, as text files take them
             .sortWithinPartitions("shard", "slot").select("shard", "ids")
             .write.partitionBy("shard").option("lineSep", END.tobytes().decode()).text(path)
         )
-    return placed.select("slot", shard, "tokens", "ids_crc32", "doc_ids")
+    return placed.select("slot", shard, "tokens", "ids_crc32", F.transform("doc_ids", real_id).alias("doc_ids"))
 
 
 def stride(sequence_tokens: int = SEQUENCE_TOKENS) -> int:

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from versemill.llm.tables import written
+from versemill.session import broadcast_if_small
+
 
 def _parts(url: Column) -> tuple[Column, Column]:
     """Lower-case host without port or final dot, and the path; both empty for other strings."""
@@ -32,12 +35,14 @@ def url_keys(url: Column) -> Column:
 def validity(entries: DataFrame) -> DataFrame:
     """(kind, value, since, until) intervals of (kind, value, at, listed) entries; ``until`` is exclusive, null if open.
 
-    Of entries for one key at one time, being listed wins. Entries with a null in any of these columns don't count.
+    Of entries for one key at one time, being listed wins. An entry that only repeats the state before it starts
+    no new interval. Entries with a null in any of these columns don't count.
     """
     dated = entries.dropna(subset=["kind", "value", "at", "listed"]).groupBy("kind", "value", "at").agg(
         F.max("listed").alias("listed"))
-    following = F.lead("at").over(Window.partitionBy("kind", "value").orderBy("at"))
-    return dated.withColumn("until", following).where("listed").select(
+    in_time = Window.partitionBy("kind", "value").orderBy("at")
+    changes = dated.withColumn("before", F.lag("listed", 1, False).over(in_time)).where("listed <> before")
+    return changes.withColumn("until", F.lead("at").over(in_time)).where("listed").select(
         "kind", "value", F.col("at").alias("since"), "until")
 
 
@@ -47,18 +52,23 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
     ``captures`` has an id, url and fetched_at. An entry of kind ``domain`` covers a host
     and its subdomains, ``path`` a host's path and all below it, ``url`` one exact URL.
     A capture is allowed when no entry applied at its fetch time; so is one without a URL or time.
-    ``first_entry`` (kind, value, since) is the one listed longest. Rows that repeat an id share what
-    any of them met. An empty table gives no rows; other columns are ignored.
+    ``first_entry`` (kind, value, since) is the one listed longest. Each capture is judged by its own fetch time, also
+    where ids are repeated. An empty table gives no rows; other columns are ignored.
+
+    Intervals whose measured size allows it are sent to every task, so that a domain with very many captures, or the top-level
+    domain that all of its captures ask for, gathers nothing. A longer list is joined by key, where
+    adaptive execution splits a key with very many captures.
     """
     seen = captures.select(F.col(id_col).alias("_id"), "url", "fetched_at")
-    keys = seen.where("url is not null and fetched_at is not null").select(
-        "_id", "fetched_at", F.inline(url_keys(F.col("url"))))
+    asked = seen.select("url", "fetched_at").dropna().distinct()
+    intervals = broadcast_if_small(written(validity(entries), "intervals"))
     met = (
-        keys.join(validity(entries), ["kind", "value"])
+        asked.select("url", "fetched_at", F.inline(url_keys(F.col("url"))))
+        .join(intervals, ["kind", "value"])
         .where("fetched_at >= since and (until is null or fetched_at < until)")
-        .groupBy("_id").agg(F.countDistinct("kind", "value").alias("entries"),
-                            F.min(F.struct("since", "kind", "value")).alias("first_entry"))
+        .groupBy("url", "fetched_at")
+        .agg(F.countDistinct("kind", "value").alias("entries"), F.min(F.struct("since", "kind", "value")).alias("first_entry"))
     )
-    return seen.join(met, "_id", "left").select(
+    return seen.join(met, ["url", "fetched_at"], "left").select(
         F.col("_id").alias(id_col), "url", "fetched_at", F.col("entries").isNull().alias("allowed"),
         F.coalesce("entries", F.lit(0)).alias("entries"), "first_entry")
