@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,12 +84,15 @@ def _features(text: str, weights: _Weights) -> tuple[float, ...]:
 
 
 def _term_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct terms of each training text, counted within the batch."""
+    """Texts and toxic texts that hold each term, counted within the batch, so that memory holds each term once."""
     for batch in batches:
-        rows = [(t, fold, toxic) for text, fold, toxic in zip(batch["text"], batch["fold"], batch["toxic"])
-                for t in {t for w in set(_LETTERS.findall(text.lower())) for t in _terms(w)}]
-        found = pd.DataFrame(rows, columns=["term", "fold", "toxic"])
-        yield found.groupby(["term", "fold"], as_index=False)["toxic"].agg(toxic="sum", texts="count")
+        texts, toxic = Counter(), Counter()
+        for text, fold, label in zip(batch["text"], batch["fold"], batch["toxic"]):
+            held = {(t, fold) for w in set(_LETTERS.findall(text.lower())) for t in _terms(w)}
+            texts.update(held)
+            if label:
+                toxic.update(held)
+        yield pd.DataFrame([(*key, toxic[key], n) for key, n in texts.items()], columns=["term", "fold", "toxic", "texts"])
 
 
 def learn_lexicons(training: DataFrame) -> list[dict[str, float]]:
