@@ -260,6 +260,23 @@ def test_personal_data_outside_the_strict_patterns(spark):
     assert all(r.n == (0 if r.doc_id % 2 else 2) for r in rows if r.doc_id < len(texts))
 
 
+def test_personal_data_of_rows_that_share_an_id(spark):
+    # All numbers are made up for the test.
+    texts = [(i, f"call 269-555-{1000 + i} or +1 (269) 555-{1000 + i}") for i in range(200)]
+    texts += [(1000 + i, f"""token = "{135299847 + i}ac0e" """) for i in range(200)]
+    rows = [*texts, (7, "nothing here"), (None, "phone 269-555-2000"), (None, "")]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(len(r.spans) for r in found if r.doc_id == 7) == [0, 2]
+    assert sorted(len(r.spans) for r in found if r.doc_id is None) == [0, 1]
+
+
+def test_personal_data_in_a_text_of_many_matches(spark):
+    # All addresses are made up for the test. Their number isn't a multiple of a block's.
+    text = " ".join(f"é{i} ann.{i}@mail.example.com, 10.0.{i % 300}.1" for i in range(5_003))
+    row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [tuple(s) for s in row.base] == _strict_spans(text)
+
+
 def test_redaction(spark):
     row = spark.createDataFrame([("mail a@b.cc now", [(5, 0, 11), (7, 0, 11)])], "t string, s array<struct<start:int,kind:int,end:int>>")
     assert row.select(personal_data.redact(F.col("t"), F.col("s"))).first()[0] == "mail [email] now"
@@ -301,3 +318,31 @@ def test_near_duplicates_reach_over_links_and_not_over_ids(spark):
         classes = {p: set().union(*(classes[q] for q in near)) for p, near in classes.items()}
     want = sorted((i, f"{p:016x}", min(j for j, q in prints if q in classes[p])) for i, p in ((i, _simhash(t)) for i, t in rows))
     assert sorted(map(tuple, found)) == want
+
+
+def test_pipeline_stages_judge_every_row_by_itself(spark, data_dir, tmp_path):
+    long_text = " ".join(f"word{i}" for i in range(400))
+    rows = [(5, "same  text"), (5, "same text"), (9, "same text"), (5, long_text), (None, long_text + " end"), (None, "alone"),
+            (None, None), (3, ""), ((1 << 60) + 1, "another text")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row_key int")
+
+    def kept(stage, docs):
+        found = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert found.columns == docs.columns
+        return sorted(r.row_key for r in found.collect())
+
+    assert kept(corpus_pipeline.drop_exact_copies, docs) == [2, 3, 4, 5, 7, 8]
+    assert len(kept(corpus_pipeline.drop_near_copies, docs)) == 5  # both long texts are one group
+    twice = kept(corpus_pipeline.drop_exact_copies, docs.unionByName(docs))
+    assert len(twice) == 6
+    assert kept(corpus_pipeline.drop_toxic, docs) == kept(corpus_pipeline.mix_quality, docs) == list(range(9))
+    assert kept(corpus_pipeline.drop_exact_copies, docs.limit(0)) == []
+
+
+def test_pipeline_drops_toxic_documents_only(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    left = corpus_pipeline.drop_toxic(spark, docs, folder).select("doc_id", F.lit(1).alias("stays"))
+    unseen = labels.where(toxicity.held_out(F.col("doc_id"))).join(docs, "doc_id", "left_semi").join(left, "doc_id", "left")
+    share = dict(unseen.groupBy("toxic").agg(F.count("stays") / F.count(F.lit(1))).where("toxic is not null").collect())
+    assert share[0] > 0.97 and share[1] < 0.3

@@ -39,6 +39,30 @@ def real_id(column: Column) -> Column:
     return F.nullif(column, F.lit(_NO_ID))
 
 
+def with_row_key(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
+    """``docs`` with a whole number that no two rows share, and the name of its column.
+
+    A row keeps its id as its key where no other row has that id. Rows without an id and rows whose id
+    repeats get numbers above all ids; only these rows are written, which fixes their numbers. Where there
+    are such rows, ids must lie below 2^62.
+    """
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    keyed = docs.withColumn(key, F.col(id_col).cast("long"))
+    ids = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    shared = F.col(key).isNull() | (F.col("n") > 1)
+    found = ids.agg(F.max(key).alias("largest"), F.count_if(shared).alias("shared")).first()
+    if not found["shared"]:
+        return keyed, key
+    repeated = written(ids.where(shared).select(key).dropna(), "repeated-ids")
+    own = keyed.join(repeated, key, "left_anti").where(F.col(key).isNotNull()).select(*keyed.columns)
+    others = keyed.join(repeated, key, "left_semi").select(*keyed.columns).unionByName(keyed.where(F.col(key).isNull()))
+    first = max(found["largest"] or 0, 0) + 1
+    numbered = written(others.withColumn(key, F.lit(first).cast("long") + F.monotonically_increasing_id()), "numbered-rows")
+    return own.unionByName(numbered), key
+
+
 def text_bytes(column: str) -> Column:
     """UTF-8 bytes of a text column; null counts as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

@@ -41,6 +41,7 @@ _SHOUTED = re.compile(r"\b[A-Z]{3,}\b")
 _MARKS = re.compile(r"[^\w\s]")
 _STEMS = (4, 5, 6)
 _STRONG = math.log(8)
+_TERMS_HELD = 50_000
 
 
 def _terms(word: str) -> Iterator[str]:
@@ -58,7 +59,7 @@ class _Weights(dict):
         self.lexicon = lexicon
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         found = self[word] = max((self.lexicon.get(t, 0.0) for t in _terms(word)), default=0.0)
         return found
@@ -84,15 +85,25 @@ def _features(text: str, weights: _Weights) -> tuple[float, ...]:
 
 
 def _term_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts and toxic texts that hold each term, counted within the batch, so that memory holds each term once."""
+    """Texts and toxic texts that hold each term, by fold. Counts leave whenever ``_TERMS_HELD`` terms are in memory;
+    Spark adds them up before the shuffle."""
+    texts, toxic = Counter(), Counter()
+
+    def counted() -> pd.DataFrame:
+        rows = pd.DataFrame([(*key, toxic[key], n) for key, n in texts.items()], columns=["term", "fold", "toxic", "texts"])
+        texts.clear()
+        toxic.clear()
+        return rows
+
     for batch in batches:
-        texts, toxic = Counter(), Counter()
         for text, fold, label in zip(batch["text"], batch["fold"], batch["toxic"]):
             held = {(t, fold) for w in set(_LETTERS.findall(text.lower())) for t in _terms(w)}
             texts.update(held)
             if label:
                 toxic.update(held)
-        yield pd.DataFrame([(*key, toxic[key], n) for key, n in texts.items()], columns=["term", "fold", "toxic", "texts"])
+            if len(texts) > _TERMS_HELD:
+                yield counted()
+    yield counted()
 
 
 def learn_lexicons(training: DataFrame) -> list[dict[str, float]]:
