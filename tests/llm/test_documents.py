@@ -247,6 +247,17 @@ def test_strict_personal_data(spark):
     assert personal_data.personal_data(docs.limit(0)).count() == 0
 
 
+def test_personal_data_counts_by_kind(spark, tmp_path):
+    # All addresses and numbers are made up for the test.
+    texts = ["a@b.cc 4111111111111111 d@e.ff g@h.ii", "+1 (269) 555-3296, +49 30 1234567", "10.0.0.1 a@b.cc", "nothing", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.personal_data_spans(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found} == {
+        0: (3, 0, 1, 0), 1: (0, 0, 0, 2), 2: (1, 1, 0, 0), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
+    spans = ",".join(f"{personal_data.KINDS[kind]}:{start}:{end}" for start, kind, end in _strict_spans(texts[0]))
+    assert next(r.base_sha256 for r in found if r.doc_id == 0) == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_personal_data_outside_the_strict_patterns(spark):
     # All addresses and numbers are made up for the test.
     texts = []

@@ -52,7 +52,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, and all spans to redact."""
     found = personal_data.personal_data(documents(spark, folder))
-    counts = [F.size(F.filter("base", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
+    # A second parameter of the lambda, even one with a default, would be given the span's position.
+    counts = [F.size(F.filter("base", lambda span: span["kind"] == n)).cast("long").alias(f"n_{kind}")
               for n, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
