@@ -61,6 +61,14 @@ def test_alerts_and_census_match_the_texts(spark, folder, tmp_path):
     assert _rows(alerts.select("ch", "n")) == _rows(census.unreviewed(counts, known).select("ch", "n"))
 
 
+def test_many_small_files_take_few_micro_batches(spark, folder, tmp_path):
+    source, listed = tmp_path / "source", read_table(spark, folder, "blocked_links")
+    read_table(spark, folder, "archive_records").repartition(30).write.parquet(str(source))
+    found = cs.stream_export_corpus(spark, str(source), str(tmp_path / "corpus"), str(tmp_path / "checkpoint"), listed)
+    assert _rows(found) == _rows(jobs.export_corpus(spark, folder).select(*found.columns))
+    assert 2 <= len([f for f in (tmp_path / "checkpoint" / "commits").iterdir() if f.name.isdigit()]) <= cs.CATCH_UP_BATCHES
+
+
 def test_census_counts_rows_and_occurrences(spark):
     rows = spark.createDataFrame([("b", "aab"), ("a", "a\n"), ("c", None), ("d", "")], "link string, text string")
     found = census.char_census_with_rows(rows, "text", "link").orderBy("ch").collect()
