@@ -3,6 +3,7 @@
 import json
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +126,10 @@ def test_full_recheck_includes_incremental(spark, small):
     inc = {(r["category"], r["link"]) for r in jobs.sync_incremental(spark, small).collect()}
     full = {(r["category"], r["link"]) for r in jobs.sync_full_recheck(spark, small).collect()}
     assert inc <= full
+
+
+def test_python_gets_long_pages_in_small_batches(spark, data_dir):
+    rows_at_once = F.pandas_udf(lambda texts: pd.Series([len(texts)] * len(texts)), "int")
+    pages = spark.range(0, 5_000, 1, 1).select(F.repeat(F.lit("a"), 4_000).alias("html"))  # 20 MB
+    jobs.clean_page_text(spark, f"{data_dir}/sf0.001")
+    assert pages.select(rows_at_once("html").alias("n")).agg(F.max("n")).first()[0] < 2_000
