@@ -271,6 +271,15 @@ def test_personal_data_outside_the_strict_patterns(spark):
     assert all(r.n == (0 if r.doc_id % 2 else 2) for r in rows if r.doc_id < len(texts))
 
 
+def test_personal_data_known_from_a_single_text_among_many(spark):
+    # All addresses and numbers are made up for the test.
+    code = F.concat(F.lit('token = "135299847ac0e" '), F.col("id").cast("string"))
+    docs = spark.range(100, 1_100).select(F.col("id").alias("doc_id"), F.repeat(code, F.lit(60)).alias("text"))
+    few = [(i, f"{word} ann [at] example.com") for i, word in enumerate(("email", "so", "then"))]
+    found = personal_data.personal_data(docs.unionByName(spark.createDataFrame(few, docs.schema)))
+    assert {r.doc_id: len(r.spans) for r in found.where("size(spans) > 0").collect()} == {0: 1, 1: 1, 2: 1}
+
+
 def test_personal_data_of_rows_that_share_an_id(spark):
     # All numbers are made up for the test.
     texts = [(i, f"call 269-555-{1000 + i} or +1 (269) 555-{1000 + i}") for i in range(200)]

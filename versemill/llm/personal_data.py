@@ -4,21 +4,20 @@ Strict patterns with checks (digit counts, octets, check digits) find the base s
 patterns propose more, overlapping ones. Boosted trees learn what personal data looks like from
 the base spans and from candidates that the text names ("call", "mail"). All other candidates are unlabelled,
 not wrong, so the trees see only traits that don't tell a strict match from a loose one. A candidate that scores
-like the known ones of its kind, on texts that trained no tree, is redacted as well.
+like the known ones of its kind is redacted as well. All candidates of all texts count: few sets of traits are
+possible, so the trees learn from a short table of these sets and how often each occurs.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from versemill.llm.tables import written
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_TRAINING_CANDIDATES = 20_000
 KNOWN_REACHED = 0.9
 CONTEXT_CHARS = 24
 # Matches of one text that are gathered at a time: Spark copies what an aggregate has gathered at each step.
@@ -162,43 +161,36 @@ def _described(found: DataFrame) -> DataFrame:
         "ends_in_letters": match.rlike(r"\.[A-Za-z]{2,}$").cast("double"), "handle": match.rlike(r"\x20@").cast("double"),
         "in_code": before.rlike(_CODE).cast("double"),
     }
-    described = rows.where(possible).select(
-        "row", "doc_id", "kind", "start", "end", (F.col("is_base") | named).cast("double").alias("label"),
+    return rows.where(possible).select(
+        "row", "kind", "start", "end", (F.col("is_base") | named).cast("double").alias("label"),
         F.coalesce(F.col("reached") > F.col("start"), F.lit(False)).alias("covered"),
-        *[value.alias(name) for name, value in features.items()])
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(described).drop(*features)
+        F.array(*features.values()).alias("traits"))
 
 
-def _thresholds(scored: DataFrame) -> dict[int, float]:
-    """By kind, the score that ``KNOWN_REACHED`` of the known candidates reach; a kind without any has none."""
-    reached = F.percentile_approx("score", F.lit(1 - KNOWN_REACHED), F.lit(10_000))
-    return dict(scored.where("label = 1").groupBy("kind").agg(reached).collect())  # a row a kind
+def _reached(scored: DataFrame) -> DataFrame:
+    """(kind, threshold): the score that ``KNOWN_REACHED`` of a kind's known candidates reach; a kind without any has no row."""
+    kind = Window.partitionBy("kind")
+    up_to = F.sum("n").over(kind.orderBy("score")) / F.sum("n").over(kind)
+    known = scored.where("label = 1").select("kind", "score", up_to.alias("up_to"))
+    return known.where(F.col("up_to") >= 1 - KNOWN_REACHED).groupBy("kind").agg(F.min("score").alias("threshold"))
 
 
 def select_candidates(found: DataFrame) -> DataFrame:
     """(row, kind, start, end) of the candidates beyond the base spans that the trees select.
 
-    Trained on at most about ``MAX_TRAINING_CANDIDATES`` candidates, chosen by a hash of their document.
+    The trees and their thresholds come from every candidate, each set of traits weighing as often as it occurs.
     Candidates that overlap a base span are covered already. A kind that has neither base spans nor named
     candidates offers nothing to learn from, so none of its candidates are selected.
     """
     rows = written(_described(found), "candidates")
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    share = min(1.0, MAX_TRAINING_CANDIDATES / max(1, rows.count()))
-    sample = rows.where(part < int(share * 1_000_000)).withColumn("held", F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(4)) == 0)
-    seen = {(r["held"], r["label"]) for r in sample.select("held", "label").distinct().collect()}
-    if not {(False, 0.0), (False, 1.0), (True, 1.0)} <= seen:  # too few candidates to learn and calibrate from
+    counted = written(rows.groupBy("kind", "traits", "label").agg(F.count(F.lit(1)).alias("n")), "traits").withColumn(
+        "features", array_to_vector("traits"))
+    if counted.select("label").distinct().count() < 2:  # nothing to tell apart
         return rows.where("false").select("row", "kind", "start", "end")
-    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(
-        sample.where("not held").coalesce(4))
-
-    def scored(part: DataFrame) -> DataFrame:
-        return trees.transform(part).withColumn("score", vector_to_array("probability")[1])
-
-    chosen = F.lit(False)
-    for kind, threshold in _thresholds(scored(sample.where("held"))).items():
-        chosen = chosen | ((F.col("kind") == kind) & (F.col("score") >= threshold))
-    return scored(rows.where("not covered")).where(chosen).select("row", "kind", "start", "end")
+    trees = GBTClassifier(labelCol="label", weightCol="n", maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(counted)
+    scored = trees.transform(counted).withColumn("score", vector_to_array("probability")[1])
+    chosen = scored.join(_reached(scored), "kind").where("score >= threshold").select("kind", "traits").distinct()
+    return rows.where("not covered").join(F.broadcast(chosen), ["kind", "traits"], "left_semi").select("row", "kind", "start", "end")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
