@@ -73,3 +73,18 @@ def test_census_counts_rows_and_occurrences(spark):
     rows = spark.createDataFrame([("b", "aab"), ("a", "a\n"), ("c", None), ("d", "")], "link string, text string")
     found = census.char_census_with_rows(rows, "text", "link").orderBy("ch").collect()
     assert [tuple(r) for r in found] == [("a", 97, 3, 2, "a"), ("b", 98, 1, 1, "b")]
+
+
+def test_only_texts_of_refetched_urls_leave_the_log(spark, capsys):
+    logged = spark.createDataFrame([("a", "old"), ("a", "older"), ("b", "x"), (None, "y")], "url string, text string")
+    arrived = spark.createDataFrame([("a", "new"), ("c", "z"), (None, "n")], "url string, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"  # as for a log too large for Spark to broadcast by itself
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = cs.logged_again(logged, arrived)
+        found.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert _rows(found.select("text")) == ["Row(text='old')", "Row(text='older')"]
+    finally:
+        spark.conf.set(limit, before)
