@@ -1,8 +1,9 @@
 """Page extraction on small invented pages in the site family's markup."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from versemill.functions import pagemodel
+from versemill.functions import htmltree, pagemodel
 from versemill.operators import categories as cat
 from versemill.operators import extract as ex
 from versemill.operators import links as lk
@@ -132,3 +133,11 @@ def test_new_links_strip_only_the_stored_side(spark):
     stored = spark.createDataFrame([("s", "A", " /1 ")], "site string, category string, link string")
     got = sorted((r["category"], r["link"], r["seq"]["link_pos"]) for r in lk.new_links(listed, stored).collect())
     assert got == [("A", " /1", 0), ("A", "/2", 1), ("B", "/1", 0)]
+
+
+def test_a_search_by_tag_passes_over_other_elements(monkeypatch):
+    page = htmltree.parse("<div><p class=a>1<b><p class='a b'>2</b></p></div><br><p>3")
+    in_order = [e for e in htmltree.iter_elements(page) if e.name == "p"]
+    monkeypatch.setattr(htmltree, "iter_elements", lambda node: pytest.fail("walks the whole page"))
+    assert htmltree.find_all(page, "p") == in_order and len(in_order) == 3
+    assert htmltree.find_all(page, "p", "a") == in_order[:2] and htmltree.find_first(page, "h1") is None
