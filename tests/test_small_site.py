@@ -117,6 +117,18 @@ def test_streams(spark, site, tmp_path):
     assert _rows(corpus) == _rows(jobs.export_corpus(spark, site).select(corpus.columns))
 
 
+def test_item_pages_are_parsed_only_if_a_category_links_to_them(spark, site, tmp_path):
+    songs = f"{SITE}/songs"
+    rows = [(1, f"{SITE}/glossary", 200, _index(a=2).replace("/glossary/a", "/songs")), (2, songs, 200, _listing(1, 2)), (3, SONG[1], 200, "one")]
+    pages = spark.createDataFrame([(i, u, 6, s, h) for i, u, s, h in rows], "page_id long, url string, batch_id long, status int, html string")
+    pages.withColumn("fetched_at", F.timestamp_seconds("page_id")).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    archive, snapshots = (read_table(spark, site, t).limit(0) for t in ("archive_records", "category_snapshots"))
+    found = cs.stream_pending_urls(spark, str(tmp_path / "pages"), str(tmp_path / "out"), archive, snapshots)
+    assert _rows(found) == [(SONG[2], SITE, "A", "item", 0)]
+    log = cs.parsed_log(spark, str(tmp_path / "out/pages"), cs.DEFAULT_PROFILE).read()
+    assert _rows(log.where("page IS NULL"), "url", "html") == [(SONG[1], "one"), (songs, _listing(1, 2))]
+
+
 def test_an_exclusion_text_file_finds_what_it_means(spark, tmp_path):
     file = tmp_path / "excluded.txt"
     file.write_bytes(f"{SITE}/blog\r\n HTTP://songs.example/BLOG\r{SITE}/a%20b\n\nnothing".encode())
