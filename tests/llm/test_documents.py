@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from versemill.llm import exact_dedup, jobs, mixing, packing, personal_data, simhash, toxicity, training_order
-from versemill.llm.tokens import vocabulary_path, word_tokens
+from versemill.llm.tokens import WordTokens, vocabulary_path, word_tokens
 
 BASE = "the quick brown fox jumps over the lazy dog while many other animals look on and wonder about it all day "
 TEXTS = [
@@ -116,6 +116,16 @@ def test_word_tokens_match_the_tokenizer():
         assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == ids
 
 
+def test_case_and_closing_punctuation_make_no_new_word():
+    words = WordTokens(vocabulary_path())
+    text = "Was was, WAS. was!! Été J\u030c"  # a small j, unlike a capital one, joins its accent
+    bare, accented = text.rsplit(" ", 1)
+    found = words.encode(bare.encode())
+    assert set(words) == {b"was", b",", b".", b"!!", "Été".encode()}
+    found += words.encode(accented.encode())
+    assert np.frombuffer(found, "<u4").tolist() == words._tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(docs):
     rows = packing.packed_sequences(docs, capacity=256).toPandas()
     words, texts = word_tokens(vocabulary_path()), dict(TEXTS)

@@ -108,7 +108,7 @@ def write_training_order(docs: DataFrame, path: str, key: int = 0, id_col: str =
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, packer = TaskContext.get().partitionId(), ZstdCompressor()
         rows = ((task, nth, list(dict.fromkeys(ids)), len(tokens), zlib.crc32(tokens.tobytes()),
-                 packer.compress(np.pad(tokens, (0, sequence_tokens - len(tokens))).tobytes()))
+                 packer.compress(tokens.tobytes().ljust(sequence_tokens * END.itemsize, b"\0")))
                 for nth, (tokens, ids) in enumerate(_sequences(batches, vocabulary, sequence_tokens)))
         yield from _batched(rows, ["task", "nth", "doc_ids", "tokens", "ids_crc32", "ids"])
 
