@@ -1,5 +1,7 @@
 """Streams end with the rows of the batch jobs over the same pages, late and repeated arrivals included."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,14 @@ def test_only_texts_of_refetched_urls_leave_the_log(spark, capsys):
         assert _rows(found.select("text")) == ["Row(text='old')", "Row(text='older')"]
     finally:
         spark.conf.set(limit, before)
+
+
+def test_first_pages_of_characters_shuffle_no_texts(spark, capsys):
+    rows = [("a", 1, "ñx"), ("a", 5, "x"), ("b", 3, "ñéñ\n"), ("c", 4, "ñ"), ("d", 2, "")]
+    texts = spark.createDataFrame(rows, "url string, page_id long, text string").selectExpr(
+        "*", "true AS usable", "timestamp_seconds(page_id) AS fetched_at", "1L AS n_fetches")
+    found = cs.first_pages(texts, spark.createDataFrame([("ñ",), ("ö",)], "ch string"))
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert [(r["ch"], *r["_first"]) for r in found.collect()] == [("ñ", 3, "b")]

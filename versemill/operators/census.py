@@ -1,7 +1,7 @@
 """Character censuses: what characters a text column holds, and which are new.
 
-Texts are split into code points with a JVM regex (``.`` under DOTALL matches
-one code point, so characters outside the BMP stay whole), exploded, and
+Texts are split into code points (splitting at an empty pattern keeps characters outside
+the BMP whole, and takes no regex match for each), exploded, and
 counted with partial aggregation: each task pre-counts its own characters
 before the shuffle, so the exchange carries at most one row per distinct
 character per task.
@@ -16,8 +16,8 @@ from versemill.session import broadcast_if_small
 
 
 def code_points(text: Column) -> Column:
-    """Array of the text's code points, LF and CR left out."""
-    return F.regexp_extract_all(F.translate(text, "\n\r", ""), F.lit("(?s)."), 0)
+    """Array of the text's code points, LF and CR left out; NULL if there are none."""
+    return F.split(F.nullif(F.translate(text, "\n\r", ""), F.lit("")), "")
 
 
 def char_census(df: DataFrame, col: str) -> DataFrame:
