@@ -129,6 +129,38 @@ def test_item_pages_are_parsed_only_if_a_category_links_to_them(spark, site, tmp
     assert _rows(log.where("page IS NULL"), "url", "html") == [(SONG[1], "one"), (songs, _listing(1, 2))]
 
 
+def _logged(spark, path, *batches):
+    """A stream's log of some micro-batches, each of (page_id, url, status, html)."""
+    log = cs.parsed_log(spark, path, cs.DEFAULT_PROFILE)
+    for number, rows in enumerate(batches):
+        pages = spark.createDataFrame(rows, "page_id long, url string, status int, html string").selectExpr(
+            "*", "6L AS batch_id", "timestamp_seconds(page_id) AS fetched_at")
+        log.add(cs.parsed_fetches(cs.best_fetches(pages), cs.DEFAULT_PROFILE), number)
+    return log
+
+
+def test_a_micro_batch_reads_index_and_listing_pages_from_the_log_once(spark, tmp_path):
+    log = _logged(spark, str(tmp_path / "log"), PAGES)
+    crawl, *_ = cs.touched_crawl(log, 0, cs.DEFAULT_PROFILE)
+    categories = spark.createDataFrame([(A,), (B,), (C,)], "link string")
+    for found, rows in (crawl.spans, 3), (crawl.batches, 1), (crawl.listings(categories), 2):
+        assert found.count() == rows
+        assert not [f for f in found.inputFiles() if log.path in f]
+
+
+def test_a_micro_batch_finds_the_pages_of_odd_rows(spark, tmp_path):
+    songs = f"{SITE}/songs"  # a listing outside the index path
+    again = (3, SONG[1], 200, "<h1 class=title>One</h1>")
+    log = _logged(spark, str(tmp_path / "log"), [(1, songs, 200, _listing(1)), again, (4, None, 200, "no address"), (5, SONG[2], 200, "late")],
+                  [again, (6, SONG[2], 404, "gone"), (7, SONG[3], 200, None), (8, f"{A}?page=1", 200, "")])
+    crawl, sites, *_ = cs.touched_crawl(log, 1, cs.DEFAULT_PROFILE)
+    assert _rows(sites, "site") == [(SITE,)]
+    found = crawl.listings(spark.createDataFrame([(songs,), (A,), (C,)], "link string"))
+    assert _rows(found.selectExpr("url", "anchors IS NULL")) == [(f"{A}?page=1", True), (songs, False)]
+    links = spark.createDataFrame([(n,) for n in (SONG[1], SONG[1], SONG[2], SONG[3], None)], "link string")
+    assert _rows(crawl.items(links), "link", "title") == [(SONG[1], "One"), (SONG[1], "One"), (SONG[2], None)]
+
+
 def test_an_exclusion_text_file_finds_what_it_means(spark, tmp_path):
     file = tmp_path / "excluded.txt"
     file.write_bytes(f"{SITE}/blog\r\n HTTP://songs.example/BLOG\r{SITE}/a%20b\n\nnothing".encode())
