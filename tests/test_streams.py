@@ -77,6 +77,19 @@ def test_census_counts_rows_and_occurrences(spark):
     assert [tuple(r) for r in found] == [("a", 97, 3, 2, "a"), ("b", 98, 1, 1, "b")]
 
 
+def test_census_of_odd_rows(spark):
+    rows = [(None, "😀a😀\r\n"), ("b", "a😀"), ("b", "a😀"), ("c", "\n"), ("d", "é.e\u0301.")]
+    found = census.char_census_with_rows(spark.createDataFrame(rows, "link string, text string"), "text", "link").collect()
+    assert sorted((r["ch"], r["n"], r["n_records"], r["example_link"]) for r in found) == [
+        (".", 2, 1, "d"), ("a", 3, 3, "b"), ("e", 1, 1, "d"), ("é", 1, 1, "d"), ("\u0301", 1, 1, "d"), ("😀", 4, 3, "b")]
+
+
+def test_census_makes_a_row_for_each_different_character_only(spark, capsys):
+    rows = spark.createDataFrame([("a", "aaab")], "link string, text string")
+    census.char_census_with_rows(rows, "text", "link").explain()
+    assert "Generate explode(array_distinct(" in capsys.readouterr().out
+
+
 def test_only_texts_of_refetched_urls_leave_the_log(spark, capsys):
     logged = spark.createDataFrame([("a", "old"), ("a", "older"), ("b", "x"), (None, "y")], "url string, text string")
     arrived = spark.createDataFrame([("a", "new"), ("c", "z"), (None, "n")], "url string, text string")

census_review_new_chars: count characters by text, not one by one

Symptom: census_review_new_chars took 1,763 task seconds a GB, 1,591 of them CPU of the JVM, in the one stage that cleans and counts.
Evidence: Every character of every text became a row, and each different one a second row: hundreds of rows a text, for five characters that were not reviewed yet.
Fix: A text gives one row for each different character, and is searched for a character only if it isn't reviewed yet.
Effect: at 1 GB of input CPU 1240 -> 834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 105 -> 70 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 5953 -> 3781 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 201 -> 120 s, peak JVM execution memory of a task 109 -> 107 MB; with hot keys, at 1 GB of input CPU 1225 -> 895 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 104 -> 75 s, peak JVM execution memory of a task 104 -> 103 MB.

@@ -34,19 +34,17 @@ def char_census(df: DataFrame, col: str) -> DataFrame:
 def char_census_with_rows(df: DataFrame, col: str, link_col: str) -> DataFrame:
     """(ch, codepoint, n, n_records, example_link): occurrences, rows holding it, smallest link.
 
-    A row gives each of its code points, and once more each different one, marked. So both counts
-    come from one aggregation that folds within the tasks.
+    A row gives each of its different code points once, with the times it occurs there: what the text is
+    shorter by without it. These are far fewer than its characters, and a join that picks some code points from the
+    census runs before the texts are searched for them.
     """
-    chars = df.select(F.col(link_col).alias("_link"), code_points(F.col(col)).alias("_chars"))
-
-    def marked(values: Column, first: bool) -> Column:
-        return F.transform(values, lambda c: F.struct(c.alias("ch"), F.lit(first).alias("_first")))
-
-    rows = chars.select("_link", F.inline(F.concat(
-        marked(F.col("_chars"), False), marked(F.array_distinct("_chars"), True))))
-    return rows.groupBy("ch").agg(
-        F.count_if(~F.col("_first")).alias("n"),
-        F.count_if("_first").alias("n_records"),
+    text = F.col("_text")
+    chars = df.select(F.col(link_col).alias("_link"), F.col(col).alias("_text")).select(
+        "_link", "_text", F.explode(F.array_distinct(code_points(text))).alias("ch"))
+    times = F.char_length(text) - F.char_length(F.replace(text, F.col("ch"), F.lit("")))
+    return chars.select("ch", "_link", times.alias("_n")).groupBy("ch").agg(
+        F.sum("_n").alias("n"),
+        F.count(F.lit(1)).alias("n_records"),
         F.min("_link").alias("example_link"),
     ).select("ch", F.ascii("ch").alias("codepoint"), "n", "n_records", "example_link")
 
